@@ -166,3 +166,31 @@ def listings_by_date(spark: SparkSession, folder: str) -> DataFrame:
     df = acquire_latest_listings(spark, folder)
     return relational.order_with_position(
         df, [F.col("transactiondate").asc_nulls_first(), F.col("parcelid").asc()])
+
+
+_SALE_COLUMNS = {"logerror", "transactiondate"}
+_LABEL_COLUMNS = {label: (table, key) for table, key, label in tables.LOOKUPS}
+
+
+def listing_join_sql(quote: str = '"') -> str:
+    """The nine-table listing join (every sale, no keep-latest) as SQL for a database.
+
+    Column names are quoted, so the text works where the tables were created
+    with case-sensitive lower-case names.  Table names are left bare.
+    """
+    def q(name: str) -> str:
+        return f"{quote}{name}{quote}"
+
+    select = []
+    for c in LISTING_COLUMNS:
+        if c in _SALE_COLUMNS:
+            select.append(f"t.{q(c)}")
+        elif c in _LABEL_COLUMNS:
+            select.append(f"l{list(_LABEL_COLUMNS).index(c)}.{q(c)}")
+        else:
+            src = LISTING_RENAMES.get(c, c)
+            select.append(f"p.{q(src)} AS {q(c)}" if src != c else f"p.{q(c)}")
+    joins = [f"JOIN parcel_transactions t ON t.{q('parcelid')} = p.{q('parcelid')}"]
+    for i, (label, (table, key)) in enumerate(_LABEL_COLUMNS.items()):
+        joins.append(f"LEFT JOIN {table} l{i} ON l{i}.{q(key)} = p.{q(key)}")
+    return "SELECT " + ", ".join(select) + " FROM parcel_attributes p " + " ".join(joins)
