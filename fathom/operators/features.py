@@ -37,16 +37,20 @@ def exact_split_sizes(n: int, test: float = 0.2, validate_of_rest: float = 0.25)
 
 def train_validate_test_exact(df: DataFrame, key: str, seed: int = SEED, test: float = 0.2,
                               validate_of_rest: float = 0.25, name: str = "split",
-                              buckets: int = 256) -> DataFrame:
+                              rows_per_range: int = 1_000_000) -> DataFrame:
     """Exact sizes: the first ceil(test n) rows by (hash, key) are test, the next
     ceil(validate_of_rest (n - test)) validate, the rest train.
 
     The 32-bit hash is uniform, so its top bits cut the rows into balanced
     ranges; a row's position is its range's offset plus its row number inside
-    the range.  The key must be unique and non-null.
+    the range.  The number of ranges grows with the row count (about
+    ``rows_per_range`` rows each, 256 to 65536 ranges), so no range outgrows
+    one task.  The key must be unique and non-null.
     """
     h = split_hash_int(F.col(key), seed)
-    shift = 32 - int(math.log2(buckets))
+    n_rows = df.count()
+    bits = min(16, max(8, math.ceil(math.log2(max(1.0, n_rows / rows_per_range)))))
+    shift = 32 - bits
     ranked = df.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), shift).cast("int"))
     sizes = ranked.groupBy("_b").agg(F.count(F.lit(1)).alias("_n")).collect()
     n = sum(r["_n"] for r in sizes)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fathom.operators import clean, profile, relational
+from fathom.operators import clean, features, profile, relational
 from fathom.sources import store, tables
 
 # Output columns of the listing extract, in order.
@@ -105,6 +105,17 @@ def acquire_latest_listings(spark: SparkSession, folder: str, store_dir: str | N
     return store.cached_parquet(spark, path, lambda: latest_listings_from(spark, folder), refresh=refresh)
 
 
+def split_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listing's train / validate / test split from a seeded hash of its parcel id."""
+    return features.train_validate_test(acquire_latest_listings(spark, folder), "parcelid").select("parcelid", "split")
+
+
+def split_listings_exact(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact-size split: a fifth of the listings for test, a quarter of the rest for validate."""
+    return (features.train_validate_test_exact(acquire_latest_listings(spark, folder), "parcelid")
+            .select("parcelid", "split"))
+
+
 def single_family(df: DataFrame) -> DataFrame:
     """Single-family rows: exact land-use text, unit count not 0, 2 or 3, bedrooms not 0.
 
