@@ -69,7 +69,7 @@ def global_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
     row = base.agg(*aggs).collect()[0]
 
     result: dict = {"_n": {}}
-    # target: [col index, prob, n, k0, k1, frac, lo, hi]
+    # target: [col index, prob, n, k0, k1, frac, lo, hi, min, max, cannot narrow]
     targets = []
     for i, c in enumerate(columns):
         n, mn, mx, approx = row[4 * i], row[4 * i + 1], row[4 * i + 2], row[4 * i + 3]
@@ -81,7 +81,7 @@ def global_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
             k0, k1, frac = _positions(n, p)
             lo = mn if p - d <= 0 else approx[2 * j]
             hi = mx if p + d >= 1 else approx[2 * j + 1]
-            targets.append([i, p, n, k0, k1, frac, lo, hi, mn, mx])
+            targets.append([i, p, n, k0, k1, frac, lo, hi, mn, mx, False])
 
     pending = targets
     while pending:
@@ -98,24 +98,31 @@ def global_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
                 # The sketch missed: widen to the full range (always exact).
                 t[6], t[7] = t[8], t[9]
                 again.append(t)
+            elif t[6] == t[7]:
+                # Both order statistics sit on the bracket's single value.
+                result[(columns[t[0]], t[1])] = t[6]
             else:
                 ready.append((t, below, inside))
-        total = sum(x[2] for x in ready)
-        if ready and total > max_collect:
-            # Narrow every bracket with a sketch over its own rows, then recount.
+        wide = [x for x in ready if not x[0][10]]
+        if wide and sum(x[2] for x in wide) > max_collect:
+            # Narrow the wide brackets with a sketch over their own rows, then recount.
             aggs = []
-            for t, below, inside in ready:
+            for t, below, inside in wide:
                 v = F.col(f"_v{t[0]}")
                 r0 = max(0.0, (t[3] - below) / inside - d)
                 r1 = min(1.0, (t[4] - below + 1) / inside + d)
                 aggs.append(F.percentile_approx(
                     F.when((v >= F.lit(t[6])) & (v <= F.lit(t[7])), v), [r0, r1], accuracy))
             nrow = base.agg(*aggs).collect()[0]
-            for (t, below, inside), nb in zip(ready, nrow):
-                if nb is not None:
+            for (t, below, inside), nb in zip(wide, nrow):
+                if nb is not None and (nb[0], nb[1]) != (t[6], t[7]):
                     t[6], t[7] = nb[0], nb[1]
+                else:
+                    # The sketch cannot cut this bracket further: its rows sit on
+                    # few distinct values, so the exact pick below stays small.
+                    t[10] = True
                 again.append(t)
-            ready = []
+            ready = [x for x in ready if x not in wide]
         if ready:
             picks = [F.when((F.col(f"_v{t[0]}") >= F.lit(t[6])) & (F.col(f"_v{t[0]}") <= F.lit(t[7])),
                             F.struct(F.lit(k).alias("t"), F.col(f"_v{t[0]}").alias("v")))
