@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from conftest import assert_same_rows
+from rows import assert_same_rows
 from fathom.plans import listings, loads, mall, flowers, parcels
 from fathom.plans import sql
 
