@@ -1,8 +1,9 @@
 """Table profiles: shape, types, missing values, frequencies and summaries.
 
-Each profile is one wide aggregate (plus one exact-quantile pass where quartiles
-are needed) whose single result row is reshaped into one row per column, so
-the data is scanned a fixed number of times whatever the number of columns.
+Missing-value counts are one aggregate over all columns.  Numeric summaries
+and quartiles run on the long (column, value) form grouped by column name, so
+the data is scanned a fixed number of times whatever the number of columns and
+every aggregate stays small enough for generated code.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fathom.functions.columns import clean_double, is_numeric_type, missing, present
 from fathom.operators.quantiles import global_quantiles
+from fathom.operators.relational import long_values
 
 
 def _spark(df: DataFrame):
@@ -80,13 +82,20 @@ def nulls_by_row(df: DataFrame) -> DataFrame:
         F.col("count").cast("long"))
 
 
-def _moments(df: DataFrame, columns: Sequence[str]) -> dict:
-    aggs = []
-    for i, c in enumerate(columns):
-        v = clean_double(df, c)
-        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"a{i}"), F.stddev_samp(v).alias(f"s{i}"),
-                 F.min(v).alias(f"mn{i}"), F.max(v).alias(f"mx{i}")]
-    return df.agg(*aggs).collect()[0].asDict() if aggs else {}
+def column_moments(df: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
+    """count, mean, std (n-1), min and max of each column's present values, keyed by column.
+
+    Computed on the long (column, value) form: five aggregates grouped by
+    column name, combined map-side, so one small row per column leaves each task.
+    """
+    if not columns:
+        return {}
+    rows = (long_values(df, columns).groupBy("column")
+            .agg(F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+                 F.min("value").alias("min"), F.max("value").alias("max")).collect())
+    by = {r["column"]: r.asDict() for r in rows}
+    empty = {"n": 0, "mean": None, "std": None, "min": None, "max": None}
+    return {c: by.get(c, empty) for c in columns}
 
 
 def describe(df: DataFrame, columns: Sequence[str] | None = None, exclude: Sequence[str] = ()) -> DataFrame:
@@ -94,13 +103,13 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None, exclude: Seque
     if columns is None:
         columns = [f.name for f in df.schema.fields if is_numeric_type(f.dataType) and f.name not in set(exclude)]
     columns = list(columns)
-    m = _moments(df, columns)
+    m = column_moments(df, columns)
     q = global_quantiles(df, columns, [0.25, 0.5, 0.75]) if columns else {}
     data = []
-    for i, c in enumerate(columns):
-        n = m[f"n{i}"]
-        data.append((c, n, m[f"a{i}"], m[f"s{i}"], m[f"mn{i}"], q[(c, 0.25)], q[(c, 0.5)], q[(c, 0.75)],
-                     m[f"mx{i}"]))
+    for c in columns:
+        mc = m[c]
+        data.append((c, mc["n"], mc["mean"], mc["std"], mc["min"], q[(c, 0.25)], q[(c, 0.5)], q[(c, 0.75)],
+                     mc["max"]))
     return _spark(df).createDataFrame(
         data, "column string, count bigint, mean double, std double, min double, q1 double, "
               "median double, q3 double, max double")
@@ -116,11 +125,8 @@ def column_profile(df: DataFrame, key: str | None = None) -> DataFrame:
     numeric = [c for c in cols if is_numeric_type(df.schema[c].dataType)]
     aggs = [F.count(F.lit(1)).alias("_rows")]
     aggs += [F.count_if(present(df, c)).alias(f"_c{i}") for i, c in enumerate(cols)]
-    for j, c in enumerate(numeric):
-        v = clean_double(df, c)
-        aggs += [F.avg(v).alias(f"a{j}"), F.stddev_samp(v).alias(f"s{j}"),
-                 F.min(v).alias(f"mn{j}"), F.max(v).alias(f"mx{j}")]
     row = df.agg(*aggs).collect()[0]
+    m = column_moments(df, numeric)
     q = global_quantiles(df, numeric, [0.25, 0.5, 0.75]) if numeric else {}
     rows = row["_rows"]
     data = []
@@ -128,9 +134,8 @@ def column_profile(df: DataFrame, key: str | None = None) -> DataFrame:
         nn = row[f"_c{i}"]
         stats = [None] * 7
         if c in numeric:
-            j = numeric.index(c)
-            stats = [row[f"a{j}"], row[f"s{j}"], row[f"mn{j}"], q[(c, 0.25)], q[(c, 0.5)], q[(c, 0.75)],
-                     row[f"mx{j}"]]
+            mc = m[c]
+            stats = [mc["mean"], mc["std"], mc["min"], q[(c, 0.25)], q[(c, 0.5)], q[(c, 0.75)], mc["max"]]
         data.append((c, df.schema[c].dataType.simpleString(), rows, nn, rows - nn,
                      (100.0 * (rows - nn) / rows) if rows else None, *stats))
     return _spark(df).createDataFrame(

@@ -27,10 +27,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fathom.functions.columns import clean_double
-from fathom.operators.relational import broadcast_if_small
+from fathom.operators.relational import broadcast_if_small, long_values
 
 ACCURACY = 10_000
 MAX_COLLECT = 500_000
+# Above this many columns, quantiles run on the long (column, value) form grouped by column.
+WIDE_COLUMNS = 4
 
 
 def _positions(n: int, p: float) -> tuple[int, int, float]:
@@ -57,6 +59,8 @@ def global_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
     """
     columns = list(columns)
     probs = list(probs)
+    if len(columns) > WIDE_COLUMNS:
+        return _long_quantiles(df, columns, probs, accuracy)
     base = df.select(*[clean_double(df, c).alias(f"_v{i}") for i, c in enumerate(columns)])
     d = 5.0 / accuracy
     bprobs = []
@@ -149,6 +153,18 @@ def global_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
     return result
 
 
+def _long_quantiles(df: DataFrame, columns: list[str], probs: list[float], accuracy: int) -> dict:
+    """Quantiles of many columns as grouped quantiles of the long (column, value) form."""
+    names = [f"q{j}" for j in range(len(probs))]
+    rows = grouped_quantiles(long_values(df, columns), ["column"], "value", probs, names, accuracy).collect()
+    by = {r["column"]: r for r in rows}
+    result: dict = {"_n": {c: (by[c]["n"] if c in by else 0) for c in columns}}
+    for c in columns:
+        for j, p in enumerate(probs):
+            result[(c, p)] = by[c][names[j]] if c in by else None
+    return result
+
+
 def quantiles_of(df: DataFrame, column: str, probs: Sequence[float], **kw) -> list:
     res = global_quantiles(df, [column], probs, **kw)
     return [res[(column, p)] for p in probs]
@@ -175,7 +191,8 @@ def grouped_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: S
         bprobs += [max(0.0, p - d), min(1.0, p + d)]
     stats = base.groupBy(*groups).agg(
         F.count("_v").alias("_n"), F.min("_v").alias("_mn"), F.max("_v").alias("_mx"),
-        F.percentile_approx("_v", bprobs, accuracy).alias("_ap"))
+        F.percentile_approx("_v", bprobs, accuracy).alias("_ap")).persist()
+    # One small row per group, read by several steps below: computed once.
 
     def targets(widen: bool) -> DataFrame:
         items = []
@@ -191,18 +208,19 @@ def grouped_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: S
             *groups, "_n", "t.*")
 
     def solve(tg: DataFrame) -> DataFrame:
-        tb = broadcast_if_small(tg)
-        joined = base.join(tb, groups)
-        key = groups + ["j"]
-        below = joined.groupBy(*key).agg(F.count_if(F.col("_v") < F.col("lo")).alias("below"))
-        inside = (joined.filter((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
-                  .groupBy(*key, "_v").agg(F.count(F.lit(1)).alias("c")))
-        w = Window.partitionBy(*key).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-        ranked = inside.withColumn("cum", F.sum("c").over(w))
-        ranked = ranked.join(below, key).join(tg.select(*key, "k0", "k1", "frac"), key)
-        start = F.col("below") + F.col("cum") - F.col("c")
-        end = F.col("below") + F.col("cum") - 1
-        picked = ranked.groupBy(*key).agg(
+        # One pass: rows below a bracket count under a NULL value (sorted first),
+        # rows inside it under their own value; rows above it are dropped.  The
+        # running count over a group's few entries then gives each value's ranks.
+        joined = base.join(broadcast_if_small(tg), groups).filter(F.col("_v") <= F.col("hi"))
+        key = groups + ["j", "k0", "k1", "frac"]
+        tagged = joined.select(*key, F.when(F.col("_v") >= F.col("lo"), F.col("_v")).alias("_v"))
+        counted = tagged.groupBy(*key, "_v").agg(F.count(F.lit(1)).alias("c"))
+        w = (Window.partitionBy(*groups, "j").orderBy(F.col("_v").asc_nulls_first())
+             .rowsBetween(Window.unboundedPreceding, 0))
+        ranked = counted.withColumn("cum", F.sum("c").over(w)).filter(F.col("_v").isNotNull())
+        start = F.col("cum") - F.col("c")
+        end = F.col("cum") - 1
+        picked = ranked.groupBy(*groups, "j").agg(
             F.max(F.when((F.col("k0") >= start) & (F.col("k0") <= end), F.col("_v"))).alias("v0"),
             F.max(F.when((F.col("k1") >= start) & (F.col("k1") <= end), F.col("_v"))).alias("v1"),
             F.first("frac").alias("frac"))

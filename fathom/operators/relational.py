@@ -128,6 +128,18 @@ def order_with_position(df: DataFrame, order: Sequence[Column], name: str = "pos
     return out.select((F.col("_off") + local + 1).alias(name), *df.columns)
 
 
+def long_values(df: DataFrame, columns: Sequence[str], name: str = "column", value: str = "value") -> DataFrame:
+    """One row per present (not NULL, not NaN) cell of ``columns``: (column name, value as double).
+
+    Per-column summaries of many columns then become a few aggregates grouped
+    by column name, instead of one aggregate with hundreds of result fields
+    (which Spark cannot compile into one generated stage).
+    """
+    from fathom.functions.columns import clean_double
+    wide = df.select(*[clean_double(df, c).alias(c) for c in columns])
+    return wide.unpivot([], list(columns), name, value).filter(F.col(value).isNotNull())
+
+
 def head(df: DataFrame, order: Sequence[str], n: int = 3) -> DataFrame:
     """The first ``n`` rows in ``order`` (a top-n: each task keeps only n rows)."""
     return df.orderBy(*order).limit(n)

@@ -177,26 +177,32 @@ def spearman(df: DataFrame, x: str, y: str, alpha: float = ALPHA) -> DataFrame:
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pairwise-complete Pearson r for each pair (col_a, col_b), col_b earlier in ``columns``.
 
-    One aggregate computes regr_count, regr_sxx, regr_syy and regr_sxy for all
-    pairs; a column absent from ``df`` counts as all NULL.  r is NULL when
-    n < 2 or either column is constant on the pair's rows.
+    Each row emits one (pair, x, y) entry per pair where both values are
+    present; a grouped aggregate by pair (regr_count, regr_sxx, regr_syy,
+    regr_sxy, combined map-side) gives each pair's sums.  A column absent from
+    ``df`` counts as all NULL.  r is NULL when n < 2 or either column is
+    constant on the pair's rows.
     """
     columns = list(columns)
-    vals = {c: (clean_double(df, c) if c in df.columns else F.lit(None).cast("double")) for c in columns}
-    aggs, pairs = [], []
-    for i, a in enumerate(columns):
-        for b in columns[:i]:
-            k = len(pairs)
-            pairs.append((a, b))
-            ya, xb = vals[a], vals[b]
-            aggs += [F.regr_count(ya, xb).alias(f"n{k}"), F.regr_sxx(ya, xb).alias(f"xx{k}"),
-                     F.regr_syy(ya, xb).alias(f"yy{k}"), F.regr_sxy(ya, xb).alias(f"xy{k}")]
-    row = df.agg(*aggs).collect()[0]
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[:i]]
+    if not pairs:
+        return df.sparkSession.createDataFrame([], "col_a string, col_b string, n bigint, r double")
+    clean = df.select(*[(clean_double(df, c) if c in df.columns else F.lit(None).cast("double")).alias(f"_c{i}")
+                        for i, c in enumerate(columns)])
+    pos = {c: F.col(f"_c{i}") for i, c in enumerate(columns)}
+    items = F.array(*[F.struct(F.lit(k).alias("k"), pos[b].alias("x"), pos[a].alias("y"))
+                      for k, (a, b) in enumerate(pairs)])
+    entries = (clean.select(F.explode(items).alias("e")).select("e.*")
+               .filter(F.col("x").isNotNull() & F.col("y").isNotNull()))
+    sums = entries.groupBy("k").agg(F.regr_count("y", "x").alias("n"), F.regr_sxx("y", "x").alias("sxx"),
+                                    F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"))
+    by = {r["k"]: r for r in sums.collect()}
     data = []
     for k, (a, b) in enumerate(pairs):
-        n, sxx, syy, sxy = row[f"n{k}"], row[f"xx{k}"], row[f"yy{k}"], row[f"xy{k}"]
-        r = None
-        if n is not None and n >= 2 and sxx and syy and sxx > 0 and syy > 0:
-            r = max(-1.0, min(1.0, sxy / (sxx * syy) ** 0.5))
+        r, n = None, 0
+        if k in by:
+            n, sxx, syy, sxy = by[k]["n"], by[k]["sxx"], by[k]["syy"], by[k]["sxy"]
+            if n >= 2 and sxx and syy and sxx > 0 and syy > 0:
+                r = max(-1.0, min(1.0, sxy / (sxx * syy) ** 0.5))
         data.append((a, b, int(n or 0), r))
     return df.sparkSession.createDataFrame(data, "col_a string, col_b string, n bigint, r double")
