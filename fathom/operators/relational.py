@@ -140,6 +140,23 @@ def long_values(df: DataFrame, columns: Sequence[str], name: str = "column", val
     return wide.unpivot([], list(columns), name, value).filter(F.col(value).isNotNull())
 
 
+def running_totals(df: DataFrame, order: Sequence[Column], weight: str, name: str = "running") -> DataFrame:
+    """Add the running sum of ``weight`` in a total order over the whole table.
+
+    Like ``order_with_position``: a range-partitioned sort (checkpointed in the
+    shared folder so every pass sees the same partitions), a running sum
+    inside each sort partition, plus the totals of the earlier partitions.
+    No window spans more than one sort partition.  ``order`` must be total.
+    """
+    fixed = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    inside = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    sizes = fixed.groupBy("_pid").agg(F.sum(weight).alias("_n"))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).select("_pid", "_off")
+    out = fixed.withColumn("_local", F.sum(weight).over(inside)).join(F.broadcast(offsets), "_pid")
+    return out.select(*df.columns, (F.col("_off") + F.col("_local")).alias(name))
+
+
 def head(df: DataFrame, order: Sequence[str], n: int = 3) -> DataFrame:
     """The first ``n`` rows in ``order`` (a top-n: each task keeps only n rows)."""
     return df.orderBy(*order).limit(n)

@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fathom.functions import probability as P
 from fathom.functions.columns import clean_double
-from fathom.operators.quantiles import ACCURACY, grouped_quantiles
-from fathom.operators.relational import broadcast_if_small
+from fathom.operators.quantiles import grouped_quantiles
+from fathom.operators.relational import broadcast_if_small, running_totals
 
 ALPHA = 0.05
 
@@ -109,31 +109,17 @@ def group_ttest(df: DataFrame, segment: Column, value: str, alternative: str = "
     return out.withColumn("reject", _decide(F.col("p_value"), alpha))
 
 
-def average_ranks(df: DataFrame, column: str, buckets: int = 64) -> DataFrame:
+def average_ranks(df: DataFrame, column: str) -> DataFrame:
     """Average rank (1-based, ties share the mean of their ranks) of each distinct value.
 
     Output: ``column``, ``c`` (rows with the value) and ``rank``.  Values are
-    counted, cut into ranges by approximate quantile boundaries, ranked by a
-    running sum inside each range, and offset by the sizes of earlier ranges
-    (one small row per range).  No single task sees more than one range.
+    counted (combined map-side, so a hot value is one row), then a globally
+    sorted running count gives each value's last rank; no task holds more
+    than one sort partition of the distinct values.
     """
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("c"))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.agg(F.percentile_approx(column, probs, ACCURACY)).collect()[0][0] or []
-    bounds = sorted(set(bounds))
-    if bounds:
-        arr = F.array(*[F.lit(float(b)) for b in bounds])
-        bucket = F.size(F.filter(arr, lambda b: b <= F.col(column)))
-    else:
-        bucket = F.lit(0)
-    counts = counts.withColumn("_b", bucket)
-    sizes = counts.groupBy("_b").agg(F.sum("c").alias("_bn"))
-    wb = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_bn").over(wb), F.lit(0))).select("_b", "_off")
-    wi = Window.partitionBy("_b").orderBy(column).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = counts.withColumn("_before", F.coalesce(F.sum("c").over(wi), F.lit(0)))
-    ranked = ranked.join(F.broadcast(offsets), "_b")
-    rank = F.col("_off") + F.col("_before") + (F.col("c") + 1) / 2.0
+    ranked = running_totals(counts, [F.col(column).asc()], "c", "_upto")
+    rank = F.col("_upto") - F.col("c") + (F.col("c") + 1) / 2.0
     return ranked.select(column, "c", rank.alias("rank"))
 
 

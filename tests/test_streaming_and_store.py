@@ -2,9 +2,6 @@
 
 import os
 
-import pytest
-from pyspark.sql import functions as F
-
 from rows import assert_same_rows
 from fathom.operators import relational
 from fathom.plans import merges
