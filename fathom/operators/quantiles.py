@@ -33,6 +33,10 @@ ACCURACY = 10_000
 MAX_COLLECT = 500_000
 # Above this many columns, quantiles run on the long (column, value) form grouped by column.
 WIDE_COLUMNS = 4
+# Most rows a grouped bracket may hold before it is narrowed, and the bins used to narrow it.
+BRACKET_ROWS = 1_000_000
+BINS = 1024
+NARROW_ROUNDS = 8
 
 
 def _positions(n: int, p: float) -> tuple[int, int, float]:
@@ -171,12 +175,20 @@ def quantiles_of(df: DataFrame, column: str, probs: Sequence[float], **kw) -> li
 
 
 def grouped_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float],
-                      names: Sequence[str] | None = None, accuracy: int = ACCURACY) -> DataFrame:
+                      names: Sequence[str] | None = None, accuracy: int = ACCURACY,
+                      bracket_rows: int = BRACKET_ROWS) -> DataFrame:
     """Exact quantiles of ``value`` per group, as one row per group.
 
     Output: the group columns, ``n`` (non-missing values) and one column per
     probability (named by ``names``).  Groups without values, and rows whose
     group key is NULL, are absent.
+
+    Brackets of groups larger than ``bracket_rows`` are narrowed first: a
+    histogram of BINS equal-width bins inside each such bracket (a small
+    aggregate, combined map-side) locates the bins holding the wanted ranks,
+    and the bracket shrinks to those bins' actual values.  Rounds repeat until
+    every bracket holds at most ``bracket_rows`` rows, so the exact ranking
+    step never sorts more than that many values for one quantile.
     """
     groups = list(groups)
     probs = list(probs)
@@ -226,16 +238,54 @@ def grouped_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: S
             F.first("frac").alias("frac"))
         return picked
 
+    def narrow(tg: DataFrame) -> DataFrame:
+        if (stats.agg(F.max("_n")).collect()[0][0] or 0) <= bracket_rows:
+            return tg
+        key = groups + ["j"]
+        tg = tg.withColumn("_open", F.col("_n") > bracket_rows)
+        for _ in range(NARROW_ROUNDS):
+            todo = tg.filter("_open")
+            joined = base.join(broadcast_if_small(todo), groups).filter(F.col("_v") <= F.col("hi"))
+            width = F.col("hi") - F.col("lo")
+            finite = (width > 0) & ~F.isnan(width) & (width < F.lit(float("inf")))
+            binned = (F.when(F.col("_v") < F.col("lo"), F.lit(-1))
+                      .when(finite, F.least(F.floor((F.col("_v") - F.col("lo")) / width * BINS), F.lit(BINS - 1)))
+                      .otherwise(F.lit(0)).cast("int"))
+            hist = joined.groupBy(*key, "k0", "k1", "lo", "hi", binned.alias("_b")).agg(
+                F.count(F.lit(1)).alias("c"), F.min("_v").alias("bmin"), F.max("_v").alias("bmax"))
+            # At most BINS + 1 rows per bracket: the running count stays small.
+            w = Window.partitionBy(*key).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+            hist = hist.withColumn("cum", F.sum("c").over(w))
+            start, end, inb = F.col("cum") - F.col("c"), F.col("cum") - 1, F.col("_b") >= 0
+            # A rank at the end (start) of its bin is that bin's largest (smallest) value.
+            lo_at = F.when(F.col("k0") == end, F.col("bmax")).otherwise(F.col("bmin"))
+            hi_at = F.when(F.col("k1") == start, F.col("bmin")).otherwise(F.col("bmax"))
+            per = hist.groupBy(*key, "lo", "hi").agg(
+                F.sum(F.when(inb, F.col("c"))).alias("inside"),
+                F.max(F.when(inb & (F.col("k0") >= start) & (F.col("k0") <= end), lo_at)).alias("nlo"),
+                F.max(F.when(inb & (F.col("k1") >= start) & (F.col("k1") <= end), hi_at)).alias("nhi"))
+            shrink = ((F.col("inside") > bracket_rows) & F.col("nlo").isNotNull() & F.col("nhi").isNotNull()
+                      & ((F.col("nlo") != F.col("lo")) | (F.col("nhi") != F.col("hi"))))
+            updates = per.filter(shrink).select(*key, "nlo", "nhi").persist()
+            if updates.limit(1).count() == 0:
+                break
+            tg = (tg.join(updates, key, "left")
+                  .withColumn("_open", F.col("nlo").isNotNull())
+                  .withColumn("lo", F.coalesce(F.col("nlo"), F.col("lo")))
+                  .withColumn("hi", F.coalesce(F.col("nhi"), F.col("hi")))
+                  .drop("nlo", "nhi")).persist()
+        return tg.drop("_open")
+
     def finish(picked: DataFrame) -> DataFrame:
         val = F.when((F.col("frac") == 0) | (F.col("v0") == F.col("v1")), F.col("v0")).otherwise(
             F.col("v0") + (F.col("v1") - F.col("v0")) * F.col("frac"))
         return picked.select(*groups, "j", val.alias("q"), (F.col("v0").isNotNull() & F.col("v1").isNotNull()).alias("ok"))
 
-    first = finish(solve(targets(False))).persist()
+    first = finish(solve(narrow(targets(False)))).persist()
     failed = first.filter(~F.col("ok"))
     if failed.limit(1).count() > 0:
         bad_groups = failed.select(*groups).distinct()
-        redo = finish(solve(targets(True).join(bad_groups, groups, "left_semi")))
+        redo = finish(solve(narrow(targets(True).join(bad_groups, groups, "left_semi"))))
         first = first.filter(F.col("ok")).unionByName(redo)
     wide = first.groupBy(*groups).agg(*[F.max(F.when(F.col("j") == j, F.col("q"))).alias(nm)
                                         for j, nm in enumerate(names)])

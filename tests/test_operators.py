@@ -222,3 +222,17 @@ def test_approx_fences_within_rank_error(spark):
     xs = sorted(vals)
     rank = sum(1 for v in xs if v <= r["q1"]) / len(xs)
     assert abs(rank - 0.25) <= 0.002
+
+
+@pytest.mark.parametrize("accuracy", [10_000, 20])
+def test_grouped_quantiles_narrow_large_brackets(spark, accuracy):
+    rnd = random.Random(21)
+    rows = [("hot", float(rnd.randint(0, 3000))) for _ in range(6000)]
+    rows += [("hot", 42.0)] * 2000 + [("cold", v) for v in (1.0, 2.0, 3.0, 10.0)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    out = {r["g"]: r for r in quantiles.grouped_quantiles(df, ["g"], "x", probs, accuracy=accuracy,
+                                                           bracket_rows=50).collect()}
+    for g in ("hot", "cold"):
+        vals = [x for k, x in rows if k == g]
+        assert [out[g][f"q{j}"] for j in range(len(probs))] == pytest.approx([linear_quantile(vals, p) for p in probs])
