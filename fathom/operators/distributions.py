@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 
 from fathom.functions.columns import clean_double
 from fathom.operators.quantiles import grouped_quantiles
-from fathom.operators.relational import broadcast_if_small
+from fathom.operators.relational import broadcast_if_small, long_values
+
+# Above this many columns, column ranges are found on the long (column, value) form.
+WIDE_COLUMNS = 40
+# Above this many columns, values are binned on the long form.
+FEW_COLUMNS = 4
 
 
 def bin_range(lo: float, hi: float) -> tuple[float, float]:
@@ -50,14 +55,21 @@ def column_histograms(df: DataFrame, columns: Sequence[str], bins: int = 10) ->
     columns = list(columns)
     spark = df.sparkSession
     vals = {c: clean_double(df, c) for c in columns}
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs += [F.min(vals[c]).alias(f"mn{i}"), F.max(vals[c]).alias(f"mx{i}")]
-    row = df.agg(*aggs).collect()[0] if aggs else None
     ranges = {}
-    for i, c in enumerate(columns):
-        if row[f"mn{i}"] is not None:
-            ranges[c] = (row[f"mn{i}"], row[f"mx{i}"])
+    if len(columns) > WIDE_COLUMNS:
+        # Many columns: min and max grouped by column name on the long form.
+        found = (long_values(df, columns).groupBy("column")
+                 .agg(F.min("value").alias("mn"), F.max("value").alias("mx")).collect())
+        by = {r["column"]: (r["mn"], r["mx"]) for r in found}
+        ranges = {c: by[c] for c in columns if c in by}
+    elif columns:
+        aggs = []
+        for i, c in enumerate(columns):
+            aggs += [F.min(vals[c]).alias(f"mn{i}"), F.max(vals[c]).alias(f"mx{i}")]
+        row = df.agg(*aggs).collect()[0]
+        for i, c in enumerate(columns):
+            if row[f"mn{i}"] is not None:
+                ranges[c] = (row[f"mn{i}"], row[f"mx{i}"])
     grid = []
     for c, (lo, hi) in ranges.items():
         e = edges(lo, hi, bins)
@@ -65,11 +77,20 @@ def column_histograms(df: DataFrame, columns: Sequence[str], bins: int = 10) ->
     grid_df = spark.createDataFrame(grid, "column string, bin int, low double, high double")
     if not ranges:
         return grid_df.withColumn("count", F.lit(0).cast("long"))
-    items = [F.struct(F.lit(c).alias("column"), bin_of(vals[c], lo, hi, bins).alias("bin"))
-             for c, (lo, hi) in ranges.items()]
-    counted = (df.select(F.explode(F.array(*items)).alias("e"))
-               .filter(F.col("e.bin").isNotNull())
-               .groupBy("e.column", "e.bin").agg(F.count(F.lit(1)).alias("count")))
+    if len(ranges) > FEW_COLUMNS:
+        # Bin the long form against each column's inner edges (a small broadcast table),
+        # so the generated code does not grow with the number of columns.
+        inner = spark.createDataFrame([(c, edges(lo, hi, bins)[1:-1]) for c, (lo, hi) in ranges.items()],
+                                      "column string, _inner array<double>")
+        binned = long_values(df, list(ranges)).join(F.broadcast(inner), "column").select(
+            "column", (F.size(F.filter("_inner", lambda e: F.col("value") >= e)) + 1).alias("bin"))
+        counted = binned.groupBy("column", "bin").agg(F.count(F.lit(1)).alias("count"))
+    else:
+        items = [F.struct(F.lit(c).alias("column"), bin_of(vals[c], lo, hi, bins).alias("bin"))
+                 for c, (lo, hi) in ranges.items()]
+        counted = (df.select(F.explode(F.array(*items)).alias("e"))
+                   .filter(F.col("e.bin").isNotNull())
+                   .groupBy("e.column", "e.bin").agg(F.count(F.lit(1)).alias("count")))
     out = grid_df.join(F.broadcast(counted), ["column", "bin"], "left")
     return out.select("column", "bin", "low", "high", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
 
