@@ -30,6 +30,8 @@ from fathom.functions.columns import clean_double
 from fathom.operators.relational import broadcast_if_small, long_values
 
 ACCURACY = 10_000
+# Per-group sketches can be coarser: brackets of large groups are narrowed anyway.
+GROUPED_ACCURACY = 1_000
 MAX_COLLECT = 500_000
 # Above this many columns, quantiles run on the long (column, value) form grouped by column.
 WIDE_COLUMNS = 4
@@ -160,7 +162,8 @@ def global_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
 def _long_quantiles(df: DataFrame, columns: list[str], probs: list[float], accuracy: int) -> dict:
     """Quantiles of many columns as grouped quantiles of the long (column, value) form."""
     names = [f"q{j}" for j in range(len(probs))]
-    rows = grouped_quantiles(long_values(df, columns), ["column"], "value", probs, names, accuracy).collect()
+    rows = grouped_quantiles(long_values(df, columns), ["column"], "value", probs, names,
+                             min(accuracy, GROUPED_ACCURACY)).collect()
     by = {r["column"]: r for r in rows}
     result: dict = {"_n": {c: (by[c]["n"] if c in by else 0) for c in columns}}
     for c in columns:
@@ -175,7 +178,7 @@ def quantiles_of(df: DataFrame, column: str, probs: Sequence[float], **kw) -> li
 
 
 def grouped_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float],
-                      names: Sequence[str] | None = None, accuracy: int = ACCURACY,
+                      names: Sequence[str] | None = None, accuracy: int = GROUPED_ACCURACY,
                       bracket_rows: int = BRACKET_ROWS) -> DataFrame:
     """Exact quantiles of ``value`` per group, as one row per group.
 
