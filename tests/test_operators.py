@@ -236,3 +236,16 @@ def test_grouped_quantiles_narrow_large_brackets(spark, accuracy):
     for g in ("hot", "cold"):
         vals = [x for k, x in rows if k == g]
         assert [out[g][f"q{j}"] for j in range(len(probs))] == pytest.approx([linear_quantile(vals, p) for p in probs])
+
+
+def test_running_totals_across_partitions_with_a_hot_value(spark):
+    rows = [(float(v), 1) for v in range(300)] + [(5.0, 1)] * 700
+    df = spark.createDataFrame(rows, "x double, w long").groupBy("x").agg(F.sum("w").alias("w")).repartition(9)
+    out = {r["x"]: r["running"] for r in relational.running_totals(df, [F.col("x").asc()], "w").collect()}
+    expected, run = {}, 0
+    for v in range(300):
+        run += 701 if v == 5 else 1
+        expected[float(v)] = run
+    assert out == expected
+    ranks = {r["x"]: r["rank"] for r in stats.average_ranks(spark.createDataFrame(rows, "x double, w long"), "x").collect()}
+    assert ranks[5.0] == pytest.approx(6 + (701 - 1) / 2) and ranks[299.0] == 1000
