@@ -54,7 +54,7 @@ def approx_distinct(df: DataFrame, column: str, relative_error: float = 0.01) ->
 
 
 def approx_quartiles(df: DataFrame, columns: Sequence[str], rank_error: float = 0.01) -> DataFrame:
-    """count, q1, median, q3 of every column in one pass (values judged by rank)."""
+    """count, q1, median, q3 of every column in one pass, each within the stated rank error."""
     acc = accuracy_for(rank_error)
     aggs = []
     for i, c in enumerate(columns):
