@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fathom.functions.columns import clean_double, is_numeric_type, missing, present, round_half_even
+from fathom.functions.columns import clean_double, is_numeric_type, present, round_half_even
 from fathom.operators.quantiles import global_quantiles
 
 
@@ -136,8 +136,3 @@ def iqr_outlier_rows(df: DataFrame, key: str, columns: Sequence[str], k: float =
     exploded = df.select(F.col(key), F.explode(F.array(*items)).alias("o")).filter(F.col("o").isNotNull())
     return exploded.select(key, "o.column", "o.value", "o.side", "o.lower_fence", "o.upper_fence")
 
-
-__all__ = [
-    "present_counts", "drop_sparse_columns", "drop_sparse_rows", "handle_missing", "iqr_fences",
-    "multi_fences", "iqr_filter", "iqr_filter_sequential", "iqr_outlier_rows", "missing",
-]

@@ -154,6 +154,3 @@ def table_profile(df: DataFrame, order: Sequence[str], n_head: int = 3) -> dict[
         "nulls_by_row": nulls_by_row(df),
     }
 
-
-__all__ = ["table_info", "numeric_column_list", "value_counts", "distinct_values", "group_means",
-           "nulls_by_column", "nulls_by_row", "describe", "column_profile", "table_profile"]
