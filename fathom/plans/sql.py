@@ -195,7 +195,53 @@ FROM (
   FROM parcel_transactions t) t
 """
 
+# Text columns of the listing extract; every other column is numeric and may hold NaN.
+LISTING_TEXT_COLUMNS = (
+    "propertycountylandusecode", "propertyzoningdesc", "taxdelinquencyflag", "transactiondate",
+    "airconditioningdesc", "architecturalstyledesc", "buildingclassdesc", "heatingorsystemdesc",
+    "storydesc", "propertylandusedesc", "typeconstructiondesc",
+)
+
+
+def _missing(column: str) -> str:
+    if column in LISTING_TEXT_COLUMNS:
+        return f"({column} IS NULL)"
+    return f"({column} IS NULL OR isnan({column}))"
+
+
+# Output columns of the listing extract, in order.
+LISTING_NAMES = (
+    "parcelid", "basementsqft", "bathrooms", "bedrooms", "calculatedbathnbr",
+    "finishedfloor1squarefeet", "calculatedfinishedsquarefeet", "finishedsquarefeet12",
+    "finishedsquarefeet13", "finishedsquarefeet15", "finishedsquarefeet50", "finishedsquarefeet6",
+    "fips", "fireplacecnt", "fullbathcnt", "garagecarcnt", "garagesqft",
+    "hashottuborspa", "latitude", "longitude", "lotsize", "poolcnt", "poolsizesum", "pooltypeid10",
+    "pooltypeid2", "pooltypeid7", "propertycountylandusecode", "propertyzoningdesc",
+    "rawcensustractandblock", "regionidcity", "regionidcounty", "regionidneighborhood",
+    "regionidzip", "roomcnt", "threequarterbathnbr", "unitcnt", "yardbuildingsqft17",
+    "yardbuildingsqft26", "yearbuilt", "numberofstories", "fireplaceflag",
+    "structuretaxvaluedollarcnt", "tax_value", "assessmentyear", "landtaxvaluedollarcnt",
+    "taxamount", "taxdelinquencyflag", "taxdelinquencyyear", "censustractandblock", "logerror",
+    "transactiondate", "airconditioningdesc", "architecturalstyledesc", "buildingclassdesc",
+    "heatingorsystemdesc", "storydesc", "propertylandusedesc", "typeconstructiondesc",
+)
+
+LISTING_NULLS_BY_COLUMN = " UNION ALL ".join(
+    f"SELECT '{c}' AS column, count_if({_missing(c)}) AS num_rows_missing, "
+    f"CASE WHEN count(*) = 0 THEN NULL ELSE 100.0 * count_if({_missing(c)}) / count(*) END "
+    f"AS percent_rows_missing FROM ({LATEST_LISTINGS})"
+    for c in LISTING_NAMES)
+
+LISTING_NULLS_BY_ROW = f"""
+SELECT num_cols_missing, 100.0 * num_cols_missing / {len(LISTING_NAMES)} AS percent_cols_missing, count(*) AS count
+FROM (SELECT CAST({" + ".join(f"CAST({_missing(c)} AS INTEGER)" for c in LISTING_NAMES)} AS INTEGER)
+        AS num_cols_missing FROM ({LATEST_LISTINGS}))
+GROUP BY num_cols_missing
+"""
+
 STATEMENTS: dict[str, str] = {
+    "listings_nulls_by_column": LISTING_NULLS_BY_COLUMN,
+    "listings_nulls_by_row": LISTING_NULLS_BY_ROW,
     "acquire_latest_listings": LATEST_LISTINGS,
     "csv_listing_scan": LATEST_LISTINGS,
     "merge_sales_into_listings": LATEST_LISTINGS,
