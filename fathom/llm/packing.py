@@ -21,70 +21,80 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fathom.llm.words import Words, slices
+from fathom.llm.words import byte_slices, split_words
 from fathom.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 #: A worker forgets the token ids of the words it has met when there are this many.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_500_000
 #: Pieces of one length are ranked in groups of about this many.
 RANK_GROUP = 50_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+def _byte_letters() -> dict[int, int]:
+    """The printable letter that a byte-level vocabulary writes for each byte."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: b for b in shown} | {b: 256 + k for k, b in enumerate(hidden)}
+
+
 class WordTokenizer:
-    """Token ids of whole texts by a tokenizer that never joins words across white space.
+    """Token ids of whole texts by a lower-casing tokenizer that never joins words across white space.
 
-    Each different word is encoded once and then looked up, since the ids of a text are the ids
-    of its words one after another.
+    The ids of a text are the ids of its words one after another, so each different word is
+    encoded once and then looked up. Words of Latin letters go straight to the tokenizer's model.
     """
 
+    TAIL = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "'")
+    LETTERS = _byte_letters()
+
     def __init__(self, path: str, end_id: int):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        special = self.tokenizer.get_added_tokens_decoder()
-        self.mark_id = max(special)
-        self.mark = special[self.mark_id].content
-        self.special = [t.content.encode() for t in special.values()]
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.end_id = end_id
+        self.tails: dict[str, list[int]] = {"": []}
         self._forget()
 
     def _forget(self) -> None:
-        self.place: dict[int, int] = {}
+        self.known = np.zeros(0, np.uint64)  # hashes of the words met, sorted
+        self.place = np.zeros(0, np.int64)
         self.ids = np.array([self.end_id], np.uint32)  # word 0 stands for the end of a document
         self.at = np.array([0, 1])
 
-    def _encode(self, words: list[bytes]) -> list[np.ndarray]:
-        """The ids of each word: many words at once, told apart by a special token."""
-        out: list[np.ndarray] = [np.zeros(0, np.uint32)] * len(words)
-        plain = [k for k, w in enumerate(words) if not any(s in w for s in self.special)]
-        for k in set(range(len(words))) - set(plain):
-            out[k] = np.array(self.tokenizer.encode(words[k].decode(), add_special_tokens=False).ids, np.uint32)
-        for lo in range(0, len(plain), 2000):
-            part = plain[lo : lo + 2000]
-            joined = f" {self.mark} ".join(words[k].decode() for k in part)
-            ids = np.array(self.tokenizer.encode(joined, add_special_tokens=False).ids, np.uint32)
-            for k, found in zip(part, np.split(ids, np.flatnonzero(ids == self.mark_id)), strict=True):
-                out[k] = found[1:] if len(found) and found[0] == self.mark_id else found
-        return out
-
-    def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    def _encode(self, word: str) -> list[int]:
+        core = word.rstrip(self.TAIL)
+        tail = word[len(core) :]
+        if core.isalpha() and max(core) < "\u0250" and core == core.lower() and (tail in self.tails or len(tail) < 9):
+            if tail not in self.tails:
+                self.tails[tail] = self.tokenizer.encode(tail, add_special_tokens=False).ids
+            letters = core if core.isascii() else core.encode().decode("latin-1").translate(self.LETTERS)
+            return [t.id for t in self.tokenizer.model.tokenize(letters)] + self.tails[tail]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by the end id, and where each text begins."""
-        if len(self.place) > KNOWN_WORDS:
+        words = split_words(data, offsets, lower=True)
+        held = words.data.tobytes()
+        if any(s in held for s in self.special):  # their names count only as they are written
+            words = split_words(data, offsets)
+            held = data.tobytes()
+        if len(self.known) > KNOWN_WORDS:
             self._forget()
         different, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-        keys = different.tolist()
-        new = [k for k, h in enumerate(keys) if h not in self.place]
-        if new:
-            held = words.data.tobytes()
-            found = self._encode([held[words.starts[i] : words.ends[i]] for i in first[new]])
-            for k in new:
-                self.place[keys[k]] = len(self.place) + 1
-            self.ids = np.concatenate([self.ids, *found])
+        at = np.searchsorted(self.known, different)
+        new = np.flatnonzero(np.append(self.known, 0)[at] != different) if len(self.known) else np.arange(len(different))
+        if len(new):
+            starts, ends = words.starts[first[new]].tolist(), words.ends[first[new]].tolist()
+            found = [self._encode(held[a:b].decode()) for a, b in zip(starts, ends, strict=True)]
+            self.known = np.insert(self.known, at[new], different[new])
+            self.place = np.insert(self.place, at[new], len(self.at) - 1 + np.arange(len(new)))
+            self.ids = np.concatenate([self.ids, np.array([i for x in found for i in x], np.uint32)])
             self.at = np.concatenate([self.at, self.at[-1] + np.cumsum([len(x) for x in found])])
-        known = np.fromiter((self.place[h] for h in keys), np.int64, len(keys))
-        word = np.insert(known[which], words.first[1:], 0)
+            at = np.searchsorted(self.known, different)
+        word = np.insert(self.place[at][which], words.first[1:], 0)
         size = self.at[word + 1] - self.at[word]
         end = np.concatenate([[0], np.cumsum(size)])
         ids = self.ids[np.repeat(self.at[word] - end[:-1], size) + np.arange(end[-1])]
@@ -112,8 +122,8 @@ def document_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_T
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(tokenizer_path, end_id)
         for batch in batches:
-            for row, end, words in slices(batch.column(1)):
-                ids, at = tokenizer.encode(words)
+            for row, end, data, offsets in byte_slices(batch.column(1)):
+                ids, at = tokenizer.encode(data, offsets)
                 pieces = -(-np.diff(at) // size)
                 piece = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
                 begin = np.repeat(at[:-1], pieces) + piece * size

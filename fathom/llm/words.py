@@ -31,6 +31,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Everything in ASCII but letters and digits, for jobs that overlook punctuation.
+PUNCTUATION = np.array([not chr(c).isalnum() and c < 128 for c in range(256)])
 _CODE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -122,11 +124,14 @@ def texts_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return held[at[0] : at[-1]], at - at[0]
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
-    """Find the words of texts that follow one another in `data`; `lower` changes A-Z to a-z."""
+def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False, breaks: np.ndarray = _SPACE) -> Words:
+    """Find the words of texts that follow one another in `data`.
+
+    `lower` changes A-Z to a-z; `breaks` says which bytes separate words.
+    """
     if lower:
         data = _LOWER[data]
-    inside = ~_SPACE[data]
+    inside = ~breaks[data]
     edge = np.zeros(len(data) + 1, bool)  # a text begins here, so a word that goes on is another
     edge[offsets] = True
     before = np.concatenate([[False], inside[:-1]]) if len(data) else inside
@@ -136,13 +141,19 @@ def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> W
     return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets))
 
 
-def slices(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, int, Words]]:
-    """(first row, end row, words) of successive slices of a text column, by SLICE_BYTES."""
+def byte_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(first row, end row, bytes, offsets) of successive slices of a text column, by SLICE_BYTES."""
     data, offsets = texts_of(column)
     row = 0
     while row < len(column):
         end = int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1
         end = min(len(column), max(end, row + 1))
         at = offsets[row : end + 1]
-        yield row, end, split_words(data[at[0] : at[-1]], at - at[0], lower)
+        yield row, end, data[at[0] : at[-1]], at - at[0]
         row = end
+
+
+def slices(column: pa.Array, lower: bool = False, breaks: np.ndarray = _SPACE) -> Iterator[tuple[int, int, Words]]:
+    """(first row, end row, words) of successive slices of a text column."""
+    for row, end, data, offsets in byte_slices(column):
+        yield row, end, split_words(data, offsets, lower, breaks)
