@@ -94,20 +94,22 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     return found.groupBy("doc_id").agg(F.collect_set("at").alias("windows"))
 
 
-def remove_repeated(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeated(docs: DataFrame, window: int = WINDOW_WORDS, carry: str | None = None) -> DataFrame:
     """Remove every word that a repeated window covers, each time that it occurs.
 
-    `docs` has doc_id (unique) and text; other columns are ignored. Returns one row per document:
-    doc_id, n_words, n_removed and text, the words that are left, joined by a space. Windows are
-    judged on the input. A null or empty text has no words. Windows of one anchor are compared by
-    64-bit hashes of their words.
+    `docs` has doc_id (unique) and text; of other columns, only the one named by `carry` is kept.
+    Returns one row per document: doc_id, n_words, n_removed and text, the words that are left,
+    joined by a space. Windows are judged on the input. A null or empty text has no words. Windows
+    of one anchor are compared by 64-bit hashes of their words.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    kept_columns = [carry] if carry else []
+    texts = docs.select(F.col("doc_id").cast("long"), "text", *kept_columns)
+    fields = [(c, dict(docs.dtypes)[c]) for c in kept_columns]
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, words in slices(batch.column(1)):
-                found = batch.column(2).slice(row, end - row)
+                found = batch.column("windows").slice(row, end - row)
                 size = np.array([0 if n is None else n for n in pa.compute.list_value_length(found).to_pylist()], np.int64)
                 gone = covered_words(words, np.repeat(np.arange(end - row), size), found.flatten().to_numpy(zero_copy_only=False).astype(np.int64), window)
                 removed = np.diff(np.append(0, np.cumsum(gone))[words.first])
@@ -117,10 +119,11 @@ def remove_repeated(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                 at = np.append(0, np.cumsum(~gone))[words.first].tolist()
                 left = [b" ".join(kept[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)]
                 yield pa.record_batch([batch.column(0).slice(row, end - row), pa.array(words.counts), pa.array(removed),
-                                       pa.array(left, pa.binary()).cast(pa.string())], names=["doc_id", "n_words", "n_removed", "text"])
+                                       pa.array(left, pa.binary()).cast(pa.string()), *(batch.column(c).slice(row, end - row) for c in kept_columns)],
+                                      names=["doc_id", "n_words", "n_removed", "text", *kept_columns])
 
     return (texts.join(repeated_windows(docs, window), "doc_id", "left")
-            .mapInArrow(remove, "doc_id long, n_words long, n_removed long, text string"))
+            .mapInArrow(remove, ", ".join(["doc_id long, n_words long, n_removed long, text string", *(f"{c} {t}" for c, t in fields)])))
 
 
 def documents_without_repeats(spark, folder: str) -> DataFrame:
