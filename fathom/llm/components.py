@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def least_reached(size: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """The smallest position that each of `size` positions reaches by the links i-j."""
+    root = np.arange(size)
+    while True:
+        low = np.minimum(root[i], root[j])
+        new = root.copy()
+        np.minimum.at(new, root[i], low)
+        np.minimum.at(new, root[j], low)
+        new = new[new]
+        if (new == root).all():
+            return root
+        root = new
+
+
 def _to_smallest(links: DataFrame) -> DataFrame:
     """Link every larger neighbour of a record to the record's smallest neighbour."""
     both = links.union(links.select("b", "a")).toDF("a", "b")

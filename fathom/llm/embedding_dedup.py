@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fathom.llm.components import connected_components
+from fathom.llm.components import connected_components, least_reached
 from fathom.sources.tables import read_table
 
 #: Vectors in a block, on average.
@@ -48,20 +48,6 @@ def possible_pairs(a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.n
     return np.nonzero(product >= threshold)
 
 
-def _least_reached(size: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """The smallest position that each of `size` positions reaches by the links i-j."""
-    root = np.arange(size)
-    while True:
-        low = np.minimum(root[i], root[j])
-        new = root.copy()
-        np.minimum.at(new, root[i], low)
-        np.minimum.at(new, root[j], low)
-        new = new[new]
-        if (new == root).all():
-            return root
-        root = new
-
-
 def _tile(blocks: list[dict], threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(ids, links of each, one linked id that is smaller or itself) over one or two blocks."""
     ids, copies, unit = [], [], []
@@ -82,7 +68,7 @@ def _tile(blocks: list[dict], threshold: float) -> tuple[np.ndarray, np.ndarray,
     order = np.argsort(every, kind="stable")
     rank = np.empty_like(order)
     rank[order] = np.arange(len(order))
-    root = every[order[_least_reached(len(every), rank[i], rank[j])[rank]]]
+    root = every[order[least_reached(len(every), rank[i], rank[j])[rank]]]
     linked = links > 0
     return every[linked], links[linked].astype(np.int64), root[linked]
 

@@ -4,12 +4,11 @@ Shingle hashes are dealt into segments, one more than the sets of a size band ca
 sets that are similar enough then agree on a whole segment, so they meet under the hash of that
 segment's shingles. Empty segments would bring everything together and are left out where enough
 others remain. Where too few remain, a set also takes part with each segment less one shingle,
-which makes every remaining segment good for two differences. Pairs that meet are verified on
-their whole sets.
+which makes every remaining segment good for two differences.
 
-Equal sets count as one node. Within a segment's group, neighbours are verified first, and then
-only pairs that verified links don't connect yet, so a group of many near copies takes about as
-many comparisons as it has members.
+Equal sets count as one node. Nodes that meet, directly or through others, form a candidate
+group. Groups are verified on their whole sets in tiles of bounded size, as products of 0/1
+matrices. A tile returns one link for each of its nodes that has any, never its pairs.
 """
 
 from __future__ import annotations
@@ -18,11 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fathom.llm.anchors import stored
-from fathom.llm.components import connected_components
+from fathom.llm.components import connected_components, least_reached
 from fathom.llm.words import Words, mix, run_hashes, slices
 from fathom.sources.tables import read_table
 
@@ -30,8 +29,10 @@ SHINGLE_WORDS = 3
 SIMILARITY = 90
 #: Segments beyond those that the allowed differences need, so that some may be empty.
 SPARE = 2
-#: Rounds that verify neighbours only, before all pairs that are still apart.
-NEIGHBOUR_ROUNDS = 2
+#: Nodes in a block of a large candidate group, on average.
+BLOCK = 512
+#: Shingles that are counted at a time.
+COLUMNS = 4096
 
 
 def shingle_sets(words: Words, size: int) -> Iterator[np.ndarray]:
@@ -120,49 +121,62 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(held[:, k]) for k in (0, 1)], names=["key", "node"])
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """Pairs of nodes with whether they are similar."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            similar = []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                both = np.concatenate([np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y)])
-                both.sort()
-                common = int((both[1:] == both[:-1]).sum())
-                similar.append(100 * common >= similarity * (len(both) - common))
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(similar, pa.bool_())], names=["a", "b", "similar"])
-
-    left, right = (sets.select(F.col("node").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
-    found = pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b")
-    return stored(found.mapInArrow(compare, "a long, b long, similar boolean"), "verified-pairs")
-
-
-def _links(meetings: DataFrame, sets: DataFrame, similarity: int) -> DataFrame | None:
+def common_counts(sets: list[np.ndarray], split: int) -> np.ndarray:
+    """How many shingles each of the first `split` sets shares with each of the others (all, if 0)."""
+    every = np.concatenate(sets)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, count = np.unique(every, return_inverse=True, return_counts=True)
+    shared = count > 1
+    column, owner = (np.cumsum(shared) - 1)[column[shared[column]]], owner[shared[column]]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    total = np.zeros((split or len(sets), len(sets) - split), np.float32)
+    for k in range(0, int(shared.sum()), COLUMNS):
+        low, high = np.searchsorted(column, [k, k + COLUMNS])
+        part = np.zeros((len(sets), COLUMNS), np.float32)
+        part[owner[low:high], column[low:high] - k] = 1
+        total += part[: split or None] @ part[split:].T
+    return total
+
+
+def _verify(table: pa.Table, similarity: int) -> pa.Table:
+    """One link for each node of a tile, or of several small groups, that is similar to another."""
+    table = table.sort_by([("group", "ascending"), ("block", "ascending"), ("node", "ascending")])
+    group, block, node = (table.column(c).to_numpy() for c in ("group", "block", "node"))
+    held = table.column("shingles").to_pylist()
+    i, j = table.column("i")[0].as_py(), table.column("j")[0].as_py()
+    nodes, roots = [], []
+    ends = np.append(np.flatnonzero(np.diff(group)) + 1, len(group))
+    for a, b in zip(np.append(0, ends[:-1]).tolist(), ends.tolist(), strict=True):
+        split = int((block[a:b] == i).sum()) if i != j else 0
+        if b - a < 2 or i != j and split in (0, b - a):
+            continue
+        sets = [np.frombuffer(x, np.uint64) for x in held[a:b]]
+        size = np.array([len(x) for x in sets])
+        common = common_counts(sets, split).astype(np.int64)
+        x, y = np.nonzero(100 * common >= similarity * (size[: split or None, None] + size[split:] - common))
+        root = least_reached(b - a, x, y + split)
+        linked = root != np.arange(b - a)
+        nodes.append(node[a:b][linked])
+        roots.append(node[a:b][root[linked]])
+    return pa.table({"node": np.concatenate([np.zeros(0, np.int64), *nodes]), "root": np.concatenate([np.zeros(0, np.int64), *roots])})
+
+
+def _links(meetings: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """Verified links that connect all nodes that any chain of similar sets connects."""
-    links = known = None
-    for turn in range(NEIGHBOUR_ROUNDS + 1):
-        group = F.col("node").alias("group")
-        if links is None:
-            rows = meetings.select("key", "node", group)
-        else:
-            rows = (meetings.join(connected_components(links), F.col("node") == F.col("id"), "left")
-                    .select("key", "node", F.coalesce("component", "node").alias("group")))
-        if turn < NEIGHBOUR_ROUNDS:
-            order = Window.partitionBy("key").orderBy(F.xxhash64("group", F.lit(turn)), "group", "node")
-            pairs = (rows.withColumns({"other": F.lag("node").over(order), "other_group": F.lag("group").over(order)})
-                     .where("group != other_group"))
-        else:
-            apart = rows.groupBy("key").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y").select("key")
-            rows = stored(rows.join(apart, "key", "left_semi"), "groups-apart")
-            pairs = (rows.join(rows.toDF("key", "other", "other_group"), "key").where("group < other_group"))
-        pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-        if known is not None:
-            pairs = pairs.join(known, ["a", "b"], "left_anti")
-        found = _verified(pairs, sets, similarity)
-        known = found.select("a", "b") if known is None else known.union(found.select("a", "b"))
-        new = found.where("similar").select("a", "b")
-        links = new if links is None else links.union(new)
-    return links
+    hub = meetings.groupBy("key").agg(F.min("node").alias("hub"))
+    near = connected_components(meetings.join(hub, "key").select("node", "hub"))
+    grouped = (sets.join(near, F.col("node") == F.col("id"), "left")
+               .select("node", "shingles", F.coalesce("component", "node").alias("group")))
+    size = grouped.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    batches = 1 + sets.count() // BLOCK
+    tiles = (grouped.join(size, "group").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             # Small groups share a call; each tile of a large one has its own.
+             .select("group", "block", "node", "shingles", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+                     F.when(F.col("blocks") > 1, F.col("group")).otherwise(F.pmod(F.xxhash64("group"), F.lit(batches))).alias("batch"),
+                     (F.col("blocks") > 1).alias("large")))
+    return stored(tiles.groupBy("batch", "large", "i", "j").applyInArrow(lambda t: _verify(t, similarity), "node long, root long"), "verified-links")
 
 
 def similar_documents(docs: DataFrame, shingle: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
