@@ -19,6 +19,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -175,12 +176,7 @@ def write_packages(pages: DataFrame, folder: str, package_bytes: int = PACKAGE_B
         pages = (page for batch in batches for k in range(0, batch.num_rows, 100) for page in batch.slice(k, 100).to_pylist())
         for page in pages:
             name = f"{uuid.uuid4().hex}.wacz"
-
-            def rest(first: dict = page) -> Iterator[dict]:
-                yield first
-                yield from pages
-
-            records = _write_package(fs, f"{base}/{name}", rest(), package_bytes, date)
+            records = _write_package(fs, f"{base}/{name}", chain([page], pages), package_bytes, date)
             yield pa.record_batch({"path": [f"{folder}/{name}"], "records": pa.array([records], pa.int64())})
 
     return rows.mapInArrow(write, "path string, records long").checkpoint()
