@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -110,7 +110,7 @@ def remove_repeated(docs: DataFrame, window: int = WINDOW_WORDS, carry: str | No
         for batch in batches:
             for row, end, words in slices(batch.column(1)):
                 found = batch.column("windows").slice(row, end - row)
-                size = np.array([0 if n is None else n for n in pa.compute.list_value_length(found).to_pylist()], np.int64)
+                size = np.array([0 if n is None else n for n in pc.list_value_length(found).to_pylist()], np.int64)
                 gone = covered_words(words, np.repeat(np.arange(end - row), size), found.flatten().to_numpy(zero_copy_only=False).astype(np.int64), window)
                 removed = np.diff(np.append(0, np.cumsum(gone))[words.first])
                 held = words.data.tobytes()
