@@ -13,25 +13,18 @@ still moving.  Inside each task the distances are computed with NumPy over
 Arrow batches of points, and only per-cluster partial sums leave the task.
 Iterations stop at a fixed point, where every centre is the mean of the rows
 nearest to it.  The best restart (lowest inertia) wins.
-MLlib's KMeans is available as an alternative fitting method.  Clusters are
-renumbered by sorting the centres.  Only centres and sums reach the driver.
+Clusters are renumbered by sorting the centres.  Only centres and sums reach the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_ITER = 300
-POLISH_STEPS = 100
-
 
 @dataclass
 class KMeansFit:
@@ -95,63 +88,12 @@ def assign(df: DataFrame, features: Sequence[str], centres: Sequence[Sequence[fl
     return out.drop("_near")
 
 
-def _lloyd_step(points: DataFrame, features: Sequence[str], centres: list[list[float]]):
-    """One step: weighted means, sizes and inertia of the current assignment."""
-    near = nearest(features, centres)
-    a = points.select(*features, "_w", near.alias("_n"))
-    aggs = [F.sum("_w").alias("w"), F.sum(F.col("_w") * F.col("_n.d2")).alias("cost")]
-    aggs += [F.sum(F.col("_w") * F.col(c)).alias(f"s{i}") for i, c in enumerate(features)]
-    rows = a.groupBy(F.col("_n.cluster").alias("cluster")).agg(*aggs).collect()
-    return rows
-
-
-def polish(points: DataFrame, features: Sequence[str], centres: list[list[float]],
-           max_steps: int = POLISH_STEPS) -> tuple[list[list[float]], float, list[int]]:
-    """Lloyd steps until every centre is the mean of its nearest points.
-
-    Returns the fixed-point centres, their inertia and cluster sizes.  An empty
-    cluster keeps its centre.
-    """
-    centres = [list(map(float, c)) for c in centres]
-    for _ in range(max_steps):
-        rows = _lloyd_step(points, features, centres)
-        by = {r["cluster"]: r for r in rows}
-        new = []
-        for i, c in enumerate(centres):
-            r = by.get(i)
-            new.append([r[f"s{j}"] / r["w"] for j in range(len(features))] if r else c)
-        moved = max(abs(a - b) for c0, c1 in zip(centres, new) for a, b in zip(c0, c1))
-        scale = max(1.0, max(abs(v) for c in new for v in c))
-        centres = new
-        if moved <= 1e-12 * scale:
-            break
-    rows = _lloyd_step(points, features, centres)
-    by = {r["cluster"]: r for r in rows}
-    inertia = float(sum(r["cost"] for r in rows))
-    sizes = [int(by[i]["w"]) if i in by else 0 for i in range(len(centres))]
-    return centres, inertia, sizes
-
-
-def _mllib_fit(points: DataFrame, features: Sequence[str], k: int, seed: int, max_iter: int) -> list[list[float]]:
-    vec = VectorAssembler(inputCols=list(features), outputCol="_features").transform(points)
-    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-9, featuresCol="_features", weightCol="_w",
-                initMode="k-means||")
-    model = km.fit(vec)
-    return [list(map(float, c)) for c in model.clusterCenters()]
-
-
 def order_centres(fit: KMeansFit, key) -> KMeansFit:
     """Renumber clusters by sorting centres with ``key`` (a function of a centre)."""
     idx = sorted(range(len(fit.centres)), key=lambda i: key(fit.centres[i]))
     return KMeansFit(fit.features, [fit.centres[i] for i in idx], fit.inertia, [fit.sizes[i] for i in idx], fit.seed)
 
 
-def _fit_one(points: DataFrame, features: list[str], k: int, seed: int, max_iter: int) -> KMeansFit:
-    centres = _mllib_fit(points, features, k, seed, max_iter)
-    centres, inertia, sizes = polish(points, features, centres)
-    return KMeansFit(features, centres, inertia, sizes, seed)
-
-
 _MASK64 = (1 << 64) - 1
 
 
@@ -246,7 +188,7 @@ def _sums_schema(features: Sequence[str]) -> str:
 
 
 def batched_lloyd(points: DataFrame, features: list[str], starts: list[list[list[float]]],
-                  max_iter: int = MAX_ITER, tol: float = 1e-12) -> list[tuple[list[list[float]], float, list[int]]]:
+                  tol: float = 1e-12) -> list[tuple[list[list[float]], float, list[int]]]:
     """Lloyd iterations of many configurations, one aggregate per iteration for all.
 
     Each task assigns its points in every active configuration with NumPy and
@@ -290,9 +232,7 @@ def batched_lloyd(points: DataFrame, features: list[str], starts: list[list[list
             out.setdefault(r["cfg"], {})[r["cl"]] = r
         return out
 
-    for _ in range(max_iter):
-        if not active:
-            break
+    while active:
         res = evaluate(active)
         still = []
         for i in active:
@@ -315,52 +255,43 @@ def batched_lloyd(points: DataFrame, features: list[str], starts: list[list[list
     return out
 
 
-def fit_many(points: DataFrame, features: Sequence[str], configs: Sequence[tuple[int, int]],
-             max_iter: int = MAX_ITER, method: str = "batched", parallel: int = 8) -> list[KMeansFit]:
+def fit_many(points: DataFrame, features: Sequence[str], configs: Sequence[tuple[int, int]]) -> list[KMeansFit]:
     """Fit every (k, seed) configuration on the weighted points.
 
-    ``batched`` (default) seeds with k-means++ and runs Lloyd iterations for
-    all configurations together, so a whole elbow sweep with restarts costs
-    one Spark job per iteration.  ``mllib`` runs MLlib's KMeans (k-means||
-    seeding) per configuration as concurrent jobs and polishes each result.
+    Seeding by k-means++ and the Lloyd iterations run for all configurations
+    together, so a whole elbow sweep with restarts costs one Spark job per
+    iteration.
     """
     features = list(features)
     configs = list(configs)
-    if method == "mllib":
-        if parallel <= 1 or len(configs) == 1:
-            return [_fit_one(points, features, k, s, max_iter) for k, s in configs]
-        with ThreadPoolExecutor(max_workers=min(parallel, len(configs))) as pool:
-            return list(pool.map(lambda ks: _fit_one(points, features, ks[0], ks[1], max_iter), configs))
     starts = _plusplus_init(points, features, configs)
-    done = batched_lloyd(points, features, starts, max_iter)
+    done = batched_lloyd(points, features, starts)
     return [KMeansFit(features, cs, inertia, sizes, seed)
             for (k, seed), (cs, inertia, sizes) in zip(configs, done)]
 
 
-def fit_points(points: DataFrame, features: Sequence[str], k: int, seeds: Sequence[int] = (0,),
-               max_iter: int = MAX_ITER, method: str = "batched") -> tuple[KMeansFit, list[KMeansFit]]:
+def fit_points(points: DataFrame, features: Sequence[str], k: int, seeds: Sequence[int] = (0,)) -> tuple[KMeansFit, list[KMeansFit]]:
     """Fit k-means once per seed on weighted points; return the best fit and all fits."""
-    fits = fit_many(points, features, [(k, s) for s in seeds], max_iter, method)
+    fits = fit_many(points, features, [(k, s) for s in seeds])
     return min(fits, key=lambda f: f.inertia), fits
 
 
-def kmeans_fit(df: DataFrame, features: Sequence[str], k: int, seeds: Sequence[int] = tuple(range(10)),
-               max_iter: int = MAX_ITER) -> KMeansFit:
+def kmeans_fit(df: DataFrame, features: Sequence[str], k: int, seeds: Sequence[int] = tuple(range(10))) -> KMeansFit:
     """Best of seeded restarts on the rows of ``df`` with every feature present."""
     points = prepared_points(df, features)
     try:
-        best, _ = fit_points(points, features, k, seeds, max_iter)
+        best, _ = fit_points(points, features, k, seeds)
     finally:
         points.unpersist()
     return best
 
 
 def elbow(df: DataFrame, features: Sequence[str], ks: Sequence[int] = range(2, 15),
-          seeds: Sequence[int] = tuple(range(10)), max_iter: int = MAX_ITER) -> list[tuple[int, float]]:
+          seeds: Sequence[int] = tuple(range(10))) -> list[tuple[int, float]]:
     """(k, inertia) of the best restart for each k, on shared persisted points."""
     points = prepared_points(df, features)
     try:
-        fits = fit_many(points, features, [(k, s) for k in ks for s in seeds], max_iter)
+        fits = fit_many(points, features, [(k, s) for k in ks for s in seeds])
     finally:
         points.unpersist()
     best: dict[int, float] = {}
@@ -370,12 +301,6 @@ def elbow(df: DataFrame, features: Sequence[str], ks: Sequence[int] = range(2, 1
     return [(int(k), best[int(k)]) for k in ks]
 
 
-def centres_table(df: DataFrame, fit: KMeansFit) -> DataFrame:
-    data = [(i, *map(float, c), int(s)) for i, (c, s) in enumerate(zip(fit.centres, fit.sizes))]
-    schema = "cluster int, " + ", ".join(f"{c} double" for c in fit.features) + ", size bigint"
-    return df.sparkSession.createDataFrame(data, schema)
-
-
 def cluster_vs_label(assigned: DataFrame, cluster: str, label: str) -> DataFrame:
     """Rows per (cluster, label) and their share of the cluster."""
     counts = assigned.groupBy(cluster, label).agg(F.count(F.lit(1)).alias("count"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fathom.functions.columns import clean_double
 from fathom.operators.quantiles import grouped_quantiles
-from fathom.operators.relational import broadcast_if_small, long_values
+from fathom.operators.relational import long_values
 
 # Above this many columns, column ranges are found on the long (column, value) form.
 WIDE_COLUMNS = 40
@@ -114,7 +114,7 @@ def box_stats(df: DataFrame, segment: Column, value: str, k: float = 1.5) -> Dat
     fenced = q.select("segment", "n", "q1", "median", "q3",
                       (F.col("q1") - k * (F.col("q3") - F.col("q1"))).alias("_lo"),
                       (F.col("q3") + k * (F.col("q3") - F.col("q1"))).alias("_hi"))
-    joined = rows.join(broadcast_if_small(fenced.select("segment", "_lo", "_hi")), "segment")
+    joined = rows.join(fenced.select("segment", "_lo", "_hi"), "segment")
     inside = (F.col("x") >= F.col("_lo")) & (F.col("x") <= F.col("_hi"))
     ends = joined.groupBy("segment").agg(
         F.min(F.when(inside, F.col("x"))).alias("whisker_low"),

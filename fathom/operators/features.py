@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from fathom.functions.columns import clean_double, split_hash, split_hash_int, split_label
 
 SEED = 333
-MAX_LEVELS = 1000
 
 
 def train_validate_test(df: DataFrame, key: str, seed: int = SEED, test: float = 0.2,
@@ -44,12 +43,12 @@ def train_validate_test_exact(df: DataFrame, key: str, seed: int = SEED, test: f
     The 32-bit hash is uniform, so its top bits cut the rows into balanced
     ranges; a row's position is its range's offset plus its row number inside
     the range.  The number of ranges grows with the row count (about
-    ``rows_per_range`` rows each, 256 to 65536 ranges), so no range outgrows
+    ``rows_per_range`` rows each, 256 at least), so no range outgrows
     one task.  The key must be unique and non-null.
     """
     h = split_hash_int(F.col(key), seed)
     n_rows = df.count()
-    bits = min(16, max(8, math.ceil(math.log2(max(1.0, n_rows / rows_per_range)))))
+    bits = min(31, max(8, math.ceil(math.log2(max(1.0, n_rows / rows_per_range)))))
     shift = 32 - bits
     ranked = df.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), shift).cast("int"))
     sizes = ranked.groupBy("_b").agg(F.count(F.lit(1)).alias("_n")).collect()
@@ -68,17 +67,17 @@ def train_validate_test_exact(df: DataFrame, key: str, seed: int = SEED, test: f
     return pos.withColumn(name, label).drop("_h", "_b", "_i", "_off")
 
 
-def category_levels(df: DataFrame, column: str, max_levels: int = MAX_LEVELS) -> list[str]:
-    """Distinct non-null values sorted by code point; fails beyond ``max_levels``."""
-    levels = [r[0] for r in df.select(column).filter(F.col(column).isNotNull()).distinct()
-              .limit(max_levels + 1).collect()]
-    if len(levels) > max_levels:
+def category_levels(df: DataFrame, column: str, max_levels: int | None = None) -> list[str]:
+    """Distinct non-null values sorted by code point; fails beyond ``max_levels``, if given."""
+    found = df.select(column).filter(F.col(column).isNotNull()).distinct()
+    levels = [r[0] for r in (found if max_levels is None else found.limit(max_levels + 1)).collect()]
+    if max_levels is not None and len(levels) > max_levels:
         raise ValueError(f"{column} has more than {max_levels} levels")
     return sorted(levels)
 
 
 def dummy_encode(df: DataFrame, column: str, levels: Sequence[str] | None = None, prefix: str = "",
-                 drop_first: bool = True, dtype: str = "int", max_levels: int = MAX_LEVELS) -> DataFrame:
+                 drop_first: bool = True, dtype: str = "int", max_levels: int | None = None) -> DataFrame:
     """Replace a category with 0/1 columns, one per level (less the first).
 
     A NULL category gives 0 in every column.  New columns are named

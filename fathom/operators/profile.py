@@ -115,7 +115,7 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None, exclude: Seque
               "median double, q3 double, max double")
 
 
-def column_profile(df: DataFrame, key: str | None = None) -> DataFrame:
+def column_profile(df: DataFrame) -> DataFrame:
     """Type, missing counts and numeric summaries of every column, one row each.
 
     The row count, present counts and moments come from one aggregate; the
@@ -142,15 +142,3 @@ def column_profile(df: DataFrame, key: str | None = None) -> DataFrame:
         data, "column string, data_type string, rows bigint, non_null bigint, num_rows_missing bigint, "
               "percent_rows_missing double, mean double, std double, min double, q1 double, median double, "
               "q3 double, max double")
-
-
-def table_profile(df: DataFrame, order: Sequence[str], n_head: int = 3) -> dict[str, DataFrame]:
-    """The full report: first rows, shape and column inventory, summary, and null reports."""
-    return {
-        "head": df.orderBy(*order).limit(n_head),
-        "info": table_info(df),
-        "profile": column_profile(df),
-        "nulls_by_column": nulls_by_column(df),
-        "nulls_by_row": nulls_by_row(df),
-    }
-

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fathom.functions.columns import clean_double
-from fathom.operators.relational import broadcast_if_small, long_values
+from fathom.operators.relational import long_values
 
 ACCURACY = 10_000
 # Per-group sketches can be coarser: brackets of large groups are narrowed anyway.
@@ -38,7 +38,6 @@ WIDE_COLUMNS = 4
 # Most rows a grouped bracket may hold before it is narrowed, and the bins used to narrow it.
 BRACKET_ROWS = 1_000_000
 BINS = 1024
-NARROW_ROUNDS = 8
 
 
 def _positions(n: int, p: float) -> tuple[int, int, float]:
@@ -206,7 +205,7 @@ def grouped_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: S
         bprobs += [max(0.0, p - d), min(1.0, p + d)]
     stats = base.groupBy(*groups).agg(
         F.count("_v").alias("_n"), F.min("_v").alias("_mn"), F.max("_v").alias("_mx"),
-        F.percentile_approx("_v", bprobs, accuracy).alias("_ap")).persist()
+        F.percentile_approx("_v", bprobs, accuracy).alias("_ap")).checkpoint()
     # One small row per group, read by several steps below: computed once.
 
     def targets(widen: bool) -> DataFrame:
@@ -226,7 +225,7 @@ def grouped_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: S
         # One pass: rows below a bracket count under a NULL value (sorted first),
         # rows inside it under their own value; rows above it are dropped.  The
         # running count over a group's few entries then gives each value's ranks.
-        joined = base.join(broadcast_if_small(tg), groups).filter(F.col("_v") <= F.col("hi"))
+        joined = base.join(tg, groups).filter(F.col("_v") <= F.col("hi"))
         key = groups + ["j", "k0", "k1", "frac"]
         tagged = joined.select(*key, F.when(F.col("_v") >= F.col("lo"), F.col("_v")).alias("_v"))
         counted = tagged.groupBy(*key, "_v").agg(F.count(F.lit(1)).alias("c"))
@@ -246,9 +245,9 @@ def grouped_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: S
             return tg
         key = groups + ["j"]
         tg = tg.withColumn("_open", F.col("_n") > bracket_rows)
-        for _ in range(NARROW_ROUNDS):
+        while True:
             todo = tg.filter("_open")
-            joined = base.join(broadcast_if_small(todo), groups).filter(F.col("_v") <= F.col("hi"))
+            joined = base.join(todo, groups).filter(F.col("_v") <= F.col("hi"))
             width = F.col("hi") - F.col("lo")
             finite = (width > 0) & ~F.isnan(width) & (width < F.lit(float("inf")))
             binned = (F.when(F.col("_v") < F.col("lo"), F.lit(-1))
@@ -269,14 +268,14 @@ def grouped_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: S
                 F.max(F.when(inb & (F.col("k1") >= start) & (F.col("k1") <= end), hi_at)).alias("nhi"))
             shrink = ((F.col("inside") > bracket_rows) & F.col("nlo").isNotNull() & F.col("nhi").isNotNull()
                       & ((F.col("nlo") != F.col("lo")) | (F.col("nhi") != F.col("hi"))))
-            updates = per.filter(shrink).select(*key, "nlo", "nhi").persist()
+            updates = per.filter(shrink).select(*key, "nlo", "nhi").checkpoint()
             if updates.limit(1).count() == 0:
                 break
             tg = (tg.join(updates, key, "left")
                   .withColumn("_open", F.col("nlo").isNotNull())
                   .withColumn("lo", F.coalesce(F.col("nlo"), F.col("lo")))
                   .withColumn("hi", F.coalesce(F.col("nhi"), F.col("hi")))
-                  .drop("nlo", "nhi")).persist()
+                  .drop("nlo", "nhi")).checkpoint()
         return tg.drop("_open")
 
     def finish(picked: DataFrame) -> DataFrame:
@@ -284,7 +283,7 @@ def grouped_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: S
             F.col("v0") + (F.col("v1") - F.col("v0")) * F.col("frac"))
         return picked.select(*groups, "j", val.alias("q"), (F.col("v0").isNotNull() & F.col("v1").isNotNull()).alias("ok"))
 
-    first = finish(solve(narrow(targets(False)))).persist()
+    first = finish(solve(narrow(targets(False)))).checkpoint()
     failed = first.filter(~F.col("ok"))
     if failed.limit(1).count() > 0:
         bad_groups = failed.select(*groups).distinct()

@@ -9,23 +9,6 @@ from pyspark.sql import functions as F
 
 from fathom.functions.columns import missing
 
-# Largest side (in rows) that is ever broadcast; above it Spark picks the join.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads at most limit + 1 rows."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only for a side whose row count is checked to be small.
-
-    Larger sides are left to Spark (sort-merge join, with adaptive execution
-    switching to broadcast at runtime if the side turns out small after filters).
-    """
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
-
 
 def project_rename(df: DataFrame, columns: Sequence[str], renames: dict[str, str] | None = None) -> DataFrame:
     """Select ``columns`` (output names) in order; ``renames`` maps output name to source name."""
@@ -70,15 +53,14 @@ def inner_join_using(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return left.join(right, [key], "inner")
 
 
-def left_lookup_joins(df: DataFrame, lookups: Sequence[tuple[DataFrame, str]],
-                      max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def left_lookup_joins(df: DataFrame, lookups: Sequence[tuple[DataFrame, str]]) -> DataFrame:
     """Left-join each (lookup, key); unmatched or NULL ids give NULL labels.
 
     Lookup tables are broadcast after a size check, so the fact side is never
     shuffled for them.
     """
     for lookup, key in lookups:
-        df = df.join(broadcast_if_small(lookup, max_rows), [key], "left")
+        df = df.join(lookup, [key], "left")
     return df
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fathom.functions import probability as P
 from fathom.functions.columns import clean_double
 from fathom.operators.quantiles import grouped_quantiles
-from fathom.operators.relational import broadcast_if_small, running_totals
+from fathom.operators.relational import running_totals
 
 ALPHA = 0.05
 
@@ -28,21 +28,23 @@ def _decide(p: Column, alpha: float) -> Column:
     return F.coalesce(p < F.lit(alpha), F.lit(False))
 
 
-def anova_from_groups(per: DataFrame, alpha: float = ALPHA) -> DataFrame:
+def anova_from_groups(per: DataFrame, alpha: float = ALPHA, k: int | None = None) -> DataFrame:
     """One-way ANOVA from per-group rows (n_i, mean_i, var_i with n_i - 1 divisor).
 
+    ``k`` is the number of groups compared, if some of them may have no rows.
     The grand total (N, k, grand mean) is one small row read on the driver and
     put back as literals; the sums of squares are a second aggregate over the
     per-group rows.
     """
+    per = per.checkpoint()  # a row per group, read twice
     tot = per.agg(F.sum("n_i").alias("N"), F.count(F.lit(1)).alias("k"),
                   (F.sum(F.col("n_i") * F.col("m_i")) / F.sum("n_i")).alias("M")).collect()[0]
-    n_all, k, grand = int(tot["N"] or 0), int(tot["k"]), tot["M"]
+    n_all, k, grand = int(tot["N"] or 0), int(k or tot["k"]), tot["M"]
     sums = per.agg(
         F.sum(F.col("n_i") * (F.col("m_i") - F.lit(grand if grand is not None else 0.0)) ** 2).alias("between"),
         F.sum((F.col("n_i") - 1) * F.coalesce(F.col("v_i"), F.lit(0.0))).alias("within"))
     df1, df2 = k - 1, n_all - k
-    defined = F.lit(k >= 2 and df2 > 0) & (F.col("within") > 0)
+    defined = F.lit(k >= 2 and df2 > 0 and tot["k"] == k) & (F.col("within") > 0)
     stat = F.when(defined, (F.col("between") / F.lit(float(max(df1, 1)))) / (F.col("within") / F.lit(float(max(df2, 1)))))
     out = sums.select(F.lit(n_all).cast("long").alias("n"), stat.alias("statistic"),
                       F.lit(df1).cast("int").alias("df1"), F.lit(df2).cast("int").alias("df2"))
@@ -74,8 +76,9 @@ def levene(df: DataFrame, group: str, value: str, groups: Sequence | None = None
     if groups is not None:
         rows = rows.filter(F.col("g").isin(list(groups)))
     med = grouped_quantiles(rows, ["g"], "x", [0.5], ["med"]).select("g", "med")
-    z = rows.join(broadcast_if_small(med), "g").select("g", F.abs(F.col("x") - F.col("med")).alias("z"))
-    return anova_oneway(z, "g", "z", alpha=alpha)
+    z = rows.join(med, "g").select("g", F.abs(F.col("x") - F.col("med")).alias("z"))
+    per = z.groupBy("g").agg(F.count("z").alias("n_i"), F.avg("z").alias("m_i"), F.var_samp("z").alias("v_i"))
+    return anova_from_groups(per, alpha, len(set(groups)) if groups is not None else None)
 
 
 def group_ttest(df: DataFrame, segment: Column, value: str, alternative: str = "greater",
@@ -136,18 +139,14 @@ def spearman(df: DataFrame, x: str, y: str, alpha: float = ALPHA) -> DataFrame:
     rx = average_ranks(rows, "x").select("x", F.col("rank").alias("rx"))
     ry = average_ranks(rows, "y").select("y", F.col("rank").alias("ry"))
     ranked = pairs.join(rx, "x").join(ry, "y")
-    n = F.sum("w")
-    agg = ranked.agg(n.alias("n"), F.sum(F.col("w") * F.col("rx")).alias("sx"),
-                     F.sum(F.col("w") * F.col("ry")).alias("sy"),
-                     F.sum(F.col("w") * F.col("rx") * F.col("rx")).alias("sxx"),
-                     F.sum(F.col("w") * F.col("ry") * F.col("ry")).alias("syy"),
-                     F.sum(F.col("w") * F.col("rx") * F.col("ry")).alias("sxy"))
-    # Centre on the exact mean rank: sums of centred products from raw sums.
-    m = (F.col("n") + 1) / 2.0
-    cxx = F.col("sxx") - 2 * m * F.col("sx") + F.col("n") * m * m
-    cyy = F.col("syy") - 2 * m * F.col("sy") + F.col("n") * m * m
-    cxy = F.col("sxy") - m * F.col("sx") - m * F.col("sy") + F.col("n") * m * m
-    defined = (F.col("n") >= 3) & (cxx > 0) & (cyy > 0)
+    # Centred before they are multiplied, so that large ranks lose no digits.
+    mean = (rows.count() + 1) / 2.0
+    u, v = F.col("rx") - F.lit(mean), F.col("ry") - F.lit(mean)
+    agg = ranked.agg(F.sum("w").alias("n"), F.sum(F.col("w") * u * u).alias("xx"), F.sum(F.col("w") * v * v).alias("yy"),
+                     F.sum(F.col("w") * u * v).alias("xy"), (F.min("rx") < F.max("rx")).alias("x_varies"),
+                     (F.min("ry") < F.max("ry")).alias("y_varies"))
+    cxx, cyy, cxy = F.col("xx"), F.col("yy"), F.col("xy")
+    defined = (F.col("n") >= 3) & F.col("x_varies") & F.col("y_varies")
     rho = F.when(defined, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cxy / F.sqrt(cxx * cyy))))
     out = agg.select(F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), rho.alias("statistic"))
     dof = (F.col("n") - 2).cast("double")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fathom.functions.columns import (abs_error, county_name, double_columns, inverse_log10,
                                       parse_date_strict, tract_code, whole_number_text)
-from fathom.operators import clean, distributions, features, stats
+from fathom.operators import clean, distributions, features, profile, stats
 from fathom.plans import listings
 from fathom.sources import store
 
@@ -54,8 +54,10 @@ def with_error_transforms(df: DataFrame) -> DataFrame:
 
 
 def exploration_base(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
-    """Cleaned single-family listings dated before 2018, with county; stored for reuse."""
-    path = store.store_path(spark, f"exploration_base_{listings.EXTRACT_VERSION}", folder, store_dir=store_dir)
+    """Cleaned single-family listings dated before 2018, with county; stored anew for each extract."""
+    listings.acquire_latest_listings(spark, folder, store_dir)
+    stamp = store.completed_at(spark, listings.extract_path(spark, folder, store_dir))
+    path = store.store_path(spark, f"exploration_base_{listings.EXTRACT_VERSION}", folder, stamp, store_dir=store_dir)
 
     def build() -> DataFrame:
         return with_county(dated(listings.wrangle(listings.acquire_latest_listings(spark, folder, store_dir))))
@@ -83,6 +85,20 @@ def logerror_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return distributions.histogram(exploration_base(spark, folder), "logerror")
 
 
+def inverse_error_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten bins of the inverse log error of the trimmed train rows."""
+    return distributions.histogram(explore_train_listings(spark, folder), "inverselogerror")
+
+
+def inverse_error_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The inverse log error of the train rows before and after its outliers are trimmed."""
+    before = train_before_trim(exploration_base(spark, folder))
+    stages = [profile.column_profile(rows.select("inverselogerror")).select(
+        F.lit(stage).alias("stage"), F.col("non_null").alias("count"), "mean", "std", "min", "q1", "median", "q3", "max")
+        for stage, rows in (("before", before), ("after", clean.iqr_filter(before, "inverselogerror")))]
+    return stages[0].union(stages[1])
+
+
 def listing_column_histograms(spark: SparkSession, folder: str) -> DataFrame:
     base = exploration_base(spark, folder)
     return distributions.column_histograms(base, double_columns(base))

@@ -11,6 +11,8 @@ MEASURES = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
 TWO_FEATURES = ["sepal_length", "petal_length"]
 THREE_FEATURES = ["sepal_length", "petal_length", "petal_width"]
 ELBOW_KS = range(2, 15)
+# The larger k, the more starts end in a poor optimum; all of them share their passes over the data.
+ELBOW_SEEDS = tuple(range(80))
 SPECIES_K = 3
 RESTART_SEEDS = tuple(range(10))
 
@@ -29,7 +31,7 @@ def flower_minmax_scale(spark: SparkSession, folder: str) -> DataFrame:
 
 def elbow_table(spark: SparkSession, folder: str, feats: list[str]) -> DataFrame:
     scaled = scaled_features(tables.flowers(spark, folder), feats)
-    rows = cluster.elbow(scaled, feats, ELBOW_KS, RESTART_SEEDS)
+    rows = cluster.elbow(scaled, feats, ELBOW_KS, ELBOW_SEEDS)
     return spark.createDataFrame(rows, "k int, inertia double")
 
 

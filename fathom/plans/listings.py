@@ -140,12 +140,20 @@ def single_family_segment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wrangle_single_family(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned single-family listings; prints the profile of the rows before cleaning."""
+    segment_profile(spark, folder).show(len(LISTING_COLUMNS), truncate=False)
     return wrangle(acquire_latest_listings(spark, folder))
 
 
-def single_family_profile(spark: SparkSession, folder: str) -> DataFrame:
+def segment_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Column-by-column profile of the single-family rows before cleaning."""
-    return profile.column_profile(single_family(acquire_latest_listings(spark, folder)), key="parcelid")
+    return profile.column_profile(single_family(acquire_latest_listings(spark, folder)))
+
+
+def single_family_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The profile of the single-family rows; prints the first three of them."""
+    single_family_first_rows(spark, folder).show(truncate=False)
+    return segment_profile(spark, folder)
 
 
 def single_family_first_rows(spark: SparkSession, folder: str) -> DataFrame:

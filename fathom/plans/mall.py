@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathom.operators import clean, cluster, features
+from fathom.operators import clean, cluster, features, profile, relational
 from fathom.sources import tables
 
 KEY = "customer_id"
@@ -138,3 +138,12 @@ def mall_kmeans_scaling_effect(spark: SparkSession, folder: str) -> DataFrame:
     a = cluster.assign(raw_rows, raw, raw_fit.centres, "raw_cluster")
     a = cluster.assign(a, SCALED, scaled_fit.centres, "scaled_cluster")
     return cluster.crosstab(a, "raw_cluster", "scaled_cluster")
+
+
+def mall_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile of the customer table; prints its first three rows and the missing cells per row."""
+    customers = tables.mall_customers(spark, folder)
+    relational.head(customers, ["customer_id"], 3).show()
+    measures = customers.drop("customer_id")
+    profile.nulls_by_row(measures).show()
+    return profile.column_profile(measures)

@@ -7,16 +7,21 @@ every executor can reach; callers may pass their own.
 A stored extract counts as complete only when Spark's job commit has written
 its ``_SUCCESS`` marker, so a run stopped midway is rebuilt on the next call.
 
-Keyed tables are hash-bucketed on their key (``bucket`` partition column).  An
-upsert rewrites only the buckets that the new rows touch, through dynamic
-partition overwrite, so its cost follows the batch, not the whole table.
+Keyed tables are hash-bucketed on their key.  An upsert writes the buckets that
+the new rows touch to a new version folder, and then publishes one small
+manifest that says which version holds each bucket.  The manifest appears in a
+single rename, so a stop at any point leaves the table as it was, and readers
+see all of an update or nothing of it.  Folders of older versions stay until
+their owner removes them.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,11 +64,10 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created earlier in the same run."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+def completed_at(spark: SparkSession, path: str) -> str:
+    """A stamp of a complete extract that changes when it is rebuilt."""
+    fs, p = _fs(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return str(fs.getFileStatus(p).getModificationTime())
 
 
 def cached_parquet(spark: SparkSession, path: str, build: Callable[[], DataFrame],
@@ -90,40 +94,83 @@ def keyed_table(df: DataFrame, key: str, buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, bucket_of(F.col(key), buckets))
 
 
+def _manifests(spark: SparkSession, path: str) -> list[int]:
+    fs, p = _fs(spark, f"{path.rstrip('/')}/manifests")
+    names = [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(int(n) for n in names if n.isdigit())
+
+
+def read_manifest(spark: SparkSession, path: str) -> dict[str, str] | None:
+    """The version folder of each bucket, or None where no table has been published."""
+    numbers = _manifests(spark, path)
+    if not numbers:
+        return None
+    lines = spark.read.text(f"{path.rstrip('/')}/manifests/{numbers[-1]}").collect()
+    return json.loads("".join(r[0] for r in lines))
+
+
+def publish(spark: SparkSession, path: str, versions: dict[str, str]) -> None:
+    """Make a new state of the table visible, in one rename."""
+    base = f"{path.rstrip('/')}/manifests"
+    fs, hidden = _fs(spark, f"{base}/.{uuid.uuid4().hex}")
+    out = fs.create(hidden)
+    try:
+        out.write(bytearray(json.dumps(versions).encode()))
+    finally:
+        out.close()
+    number = (_manifests(spark, path) or [0])[-1] + 1
+    if not fs.rename(hidden, _fs(spark, f"{base}/{number}")[1]):
+        raise RuntimeError(f"could not publish {base}/{number}")
+
+
+def _write_version(df: DataFrame, path: str, key: str, buckets: int) -> str:
+    """Write rows by bucket to a folder of their own; large buckets are spread over several tasks."""
+    version = uuid.uuid4().hex
+    (keyed_table(df, key, buckets).hint("rebalance", BUCKET)
+     .write.partitionBy(BUCKET).parquet(f"{path.rstrip('/')}/versions/{version}"))
+    return version
+
+
+def _read_buckets(spark: SparkSession, path: str, versions: dict[str, str]) -> DataFrame:
+    by_version: dict[str, list[int]] = {}
+    for bucket, version in versions.items():
+        by_version.setdefault(version, []).append(int(bucket))
+    parts = [spark.read.parquet(f"{path.rstrip('/')}/versions/{v}").where(F.col(BUCKET).isin(b)) for v, b in sorted(by_version.items())]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def write_keyed(df: DataFrame, path: str, key: str, buckets: int) -> None:
-    (keyed_table(df, key, buckets)
-     .repartition(BUCKET)
-     .write.mode("overwrite").partitionBy(BUCKET).parquet(path))
+    """Replace the keyed table at ``path``."""
+    version = _write_version(df, path, key, buckets)
+    publish(df.sparkSession, path, {str(b): version for b in range(buckets)})
 
 
 def upsert(spark: SparkSession, path: str, rows: DataFrame, key: str, buckets: int,
-           resolve: Callable[[DataFrame], DataFrame], scratch_dir: str | None = None) -> None:
+           resolve: Callable[[DataFrame], DataFrame]) -> None:
     """Merge ``rows`` into the keyed table at ``path``.
 
     ``resolve`` reduces the union of stored and new rows to one row per key.  It
     must be idempotent (applying the same batch twice changes nothing), which
     holds for "latest record wins" and for "new aggregate replaces old".  Only
-    the buckets that receive new rows are read and rewritten.
+    the buckets that receive new rows are read and written.  A table keeps the
+    number of buckets that it was first written with.
     """
-    new = keyed_table(rows, key, buckets)
-    if not is_complete(spark, path):
-        merged = resolve(new.drop(BUCKET))
-        write_keyed(merged, path, key, buckets)
+    versions = read_manifest(spark, path)
+    if versions is None:
+        write_keyed(resolve(rows), path, key, buckets)
+        return
+    new = keyed_table(rows, key, len(versions))
+    touched = {str(r[0]) for r in new.select(BUCKET).distinct().collect()}  # a number per bucket at most
+    if not touched:
         return
-    touched = new.select(BUCKET).distinct()
-    stored = spark.read.parquet(path)
-    old = stored.join(F.broadcast(touched), BUCKET, "left_semi")
-    cols = [c for c in stored.columns if c != BUCKET]
-    merged = resolve(old.select(*cols).unionByName(new.select(*cols)))
-    # Stage the merged buckets first: a job cannot overwrite the files it reads.
-    staging = f"{scratch_dir or path.rstrip('/') + '_staging'}/{uuid.uuid4().hex}"
-    keyed_table(merged, key, buckets).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    (spark.read.parquet(staging).repartition(BUCKET)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
-    remove_own(spark, staging)
+    stored = _read_buckets(spark, path, {b: v for b, v in versions.items() if b in touched}).drop(BUCKET)
+    merged = resolve(stored.unionByName(new.select(*stored.columns)))
+    version = _write_version(merged, path, key, len(versions))
+    publish(spark, path, versions | dict.fromkeys(touched, version))
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.drop(BUCKET)
+    versions = read_manifest(spark, path)
+    if versions is None:
+        raise FileNotFoundError(f"no keyed table has been published at {path}")
+    return _read_buckets(spark, path, versions).drop(BUCKET)

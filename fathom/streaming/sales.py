@@ -46,13 +46,21 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
+def _upsert_once(rows: DataFrame, table_path: str, key: str, buckets: int, order: list[str]) -> None:
+    """Merge a micro-batch that is computed a single time, though the merge reads it more than once."""
+    rows.persist()
+    try:
+        store.upsert(rows.sparkSession, table_path, rows, key, buckets, resolve=lambda df: relational.latest_per_key(df, key, order))
+    finally:
+        rows.unpersist()
+
+
 def latest_sale_per_parcel(sales: DataFrame, table_path: str, checkpoint: str,
                            buckets: int = 64, available_now: bool = True) -> StreamingQuery:
     """Keep each parcel's latest sale in the keyed table at ``table_path``."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         latest = relational.latest_per_key(batch, "parcelid", LATEST_ORDER)
-        store.upsert(batch.sparkSession, table_path, latest, "parcelid", buckets,
-                     resolve=lambda df: relational.latest_per_key(df, "parcelid", LATEST_ORDER))
+        _upsert_once(latest, table_path, "parcelid", buckets, LATEST_ORDER)
 
     return _start(sales.writeStream.foreachBatch(merge), checkpoint, available_now)
 
@@ -61,8 +69,7 @@ def _aggregate_sink(table_path: str, key: str, buckets: int):
     """foreachBatch writer: rows of a later batch replace the stored rows of their key."""
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        store.upsert(batch.sparkSession, table_path, rows, key, buckets,
-                     resolve=lambda df: relational.latest_per_key(df, key, [BATCH]))
+        _upsert_once(rows, table_path, key, buckets, [BATCH])
     return write
 
 
@@ -71,12 +78,11 @@ def zip_error_stats(sales: DataFrame, parcels: DataFrame, table_path: str, check
     """Running n, mean and sample variance of log error per zip code.
 
     Each record takes its parcel's zip through a stream-static join; records
-    whose parcel has no zip are left out.  The zip table is broadcast only when
-    its size is checked to be small.
+    whose parcel has no zip are left out.
     """
     zips = parcels.select("parcelid", "regionidzip").filter(
         F.col("regionidzip").isNotNull() & ~F.isnan("regionidzip"))
-    joined = sales.join(relational.broadcast_if_small(zips), "parcelid")
+    joined = sales.join(zips, "parcelid")
     stats = joined.groupBy("regionidzip").agg(
         F.count(F.lit(1)).alias("n"), F.avg("logerror").alias("mean"), F.var_samp("logerror").alias("var"))
     writer = stats.writeStream.outputMode("update").foreachBatch(_aggregate_sink(table_path, "regionidzip", buckets))

@@ -2,10 +2,12 @@
 
 import os
 
+import pytest
+
 from rows import assert_same_rows
 from fathom.operators import relational
 from fathom.plans import merges
-from fathom.sources import store
+from fathom.sources import files, jdbc, store
 from fathom.sources.validate import SALE_SCHEMA, check_sales
 from fathom.streaming import sales as streams
 
@@ -108,10 +110,51 @@ def test_checked_sales_reasons(spark):
                    6: "null_field", 7: "bad_date"}
 
 
-def test_broadcast_only_checked_small_sides(spark):
-    small = spark.range(10)
-    big = spark.range(100)
-    assert relational.row_count_at_most(small, 10)
-    assert not relational.row_count_at_most(big, 10)
-    plan = big.join(relational.broadcast_if_small(small, 10), "id")._jdf.queryExecution().optimizedPlan().toString()
-    assert "broadcast" in plan.lower()
+def test_lookups_above_the_size_limit_are_not_broadcast(spark):
+    big, lookup = spark.range(100), spark.range(10).selectExpr("id", "id as label")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = relational.left_lookup_joins(big, [(lookup, "id")])
+        assert joined.count() == 100
+        assert "broadcast" not in joined._jdf.queryExecution().executedPlan().toString().lower()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def later(df):
+    return relational.latest_per_key(df, "k", ["v"])
+
+
+def test_upsert_stopped_before_publishing_changes_nothing(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "table")
+    store.write_keyed(spark.range(40).selectExpr("id as k", "0 as v"), path, "k", 8)
+    new = spark.createDataFrame([(3, 1), (99, 1)], "k long, v int")
+    with monkeypatch.context() as stop:
+        stop.setattr(store, "publish", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError, match="stopped"):
+            store.upsert(spark, path, new, "k", 8, later)
+    assert sorted(map(tuple, store.read_keyed(spark, path).collect())) == [(k, 0) for k in range(40)]
+    store.upsert(spark, path, new, "k", 8, later)
+    expected = {k: 0 for k in range(40)} | {3: 1, 99: 1}
+    assert dict(map(tuple, store.read_keyed(spark, path).collect())) == expected
+
+
+def test_small_batch_leaves_other_buckets_untouched(spark, tmp_path):
+    path = str(tmp_path / "table")
+    store.write_keyed(spark.range(200).selectExpr("id as k", "0 as v"), path, "k", 16)
+    before = store.read_manifest(spark, path)
+    store.upsert(spark, path, spark.createDataFrame([(5, 1)], "k long, v int"), "k", 16, later)
+    after = store.read_manifest(spark, path)
+    assert sum(before[b] != after[b] for b in before) == 1
+
+
+def test_csv_keeps_empty_text_and_null_apart(spark, tmp_path):
+    rows = [(1, ""), (2, None), (3, ' a "b", c ')]
+    files.csv_sink(spark.createDataFrame(rows, "k int, t string"), str(tmp_path / "csv"))
+    assert sorted(map(tuple, files.csv_scan(spark, str(tmp_path / "csv"), "k int, t string").collect())) == rows
+
+
+def test_bounds_query_quotes_as_the_database_does(spark):
+    assert jdbc.bounds_query(spark, "jdbc:mysql://host/db", "t", "id") == "SELECT MIN(`id`) AS lo, MAX(`id`) AS hi FROM t"
+    assert jdbc.bounds_query(spark, "jdbc:derby:memory:x", "t", "id") == 'SELECT MIN("id") AS lo, MAX("id") AS hi FROM t'
