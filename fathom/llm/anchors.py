@@ -65,5 +65,6 @@ def repeated_anchors(docs: DataFrame, passage: int) -> DataFrame:
                                        pa.array((anchor - words.first[text]).astype(np.int32))], names=["key", "doc_id", "at"])
 
     anchors = stored(docs.mapInArrow(select, "key long, doc_id long, at int"), "anchors")
-    again = anchors.groupBy("key").count().where("count > 1").select("key")
+    # Stored, so that the join below can split an anchor that very many documents share.
+    again = stored(anchors.groupBy("key").count().where("count > 1").select("key"), "repeated-anchors")
     return anchors.join(again, "key", "left_semi").groupBy("doc_id").agg(F.collect_list("at").alias("anchors"))
