@@ -2,8 +2,9 @@
 
 Only the suffixes that begin at anchors are kept, about one in twenty, and only where the anchor
 occurs more than once. Sorted by their words, suffixes with a long common beginning are
-neighbours. Each pair of neighbours is extended word by word to the right and to the left of its
-anchor, and matches of enough words are reported at both places.
+neighbours, and comparing neighbours tells how far to the right of its anchor each one matches.
+Matches are then extended to the left, among all neighbours with enough words in common, and
+those of enough words are reported at every place.
 """
 
 from __future__ import annotations
@@ -16,17 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fathom.llm.anchors import RUN, repeated_anchors, select_anchors
-from fathom.llm.words import slices
+from fathom.llm.words import mix, slices
 from fathom.sources.tables import read_table
 
 PASSAGE_WORDS = 50
-#: A suffix is compared with this many of those before it in the order.
-NEIGHBOURS = 8
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch], passage: int) -> Iterator[pa.RecordBatch]:
     """The words before the listed anchors, nearest first, and those after, as far as the next anchor may be."""
-    reach = passage - min(RUN, passage) + 1
+    reach = passage - min(RUN, passage)
     for batch in batches:
         doc_id, text, wanted = batch.columns
         for row, end, words in slices(text):
@@ -45,7 +44,8 @@ def _suffixes(batches: Iterator[pa.RecordBatch], passage: int) -> Iterator[pa.Re
             yield pa.record_batch([
                 pa.array(key.view(np.int64)), doc_id.take(pa.array(row + of)), pa.array((anchor - words.first[of]).astype(np.int32)),
                 pa.array([b" ".join(p[:n][::-1]) for p, n in zip(parts, before, strict=True)], pa.binary()),
-                pa.array([b" ".join(p[n:]) for p, n in zip(parts, before, strict=True)], pa.binary())],
+                # Closed by a space, so that suffixes with the same first words follow one another.
+                pa.array([b" ".join([*p[n:], b""]) for p, n in zip(parts, before, strict=True)], pa.binary())],
                 names=["key", "doc_id", "at", "before", "suffix"])
 
 
@@ -63,27 +63,68 @@ def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.logical_and.accumulate((a == b) & (a != 0), axis=1).sum(axis=1)
 
 
+def _contexts(left: np.ndarray) -> np.ndarray:
+    """A hash of the nearest 0, 1, 2 ... words before each anchor."""
+    weights = mix(np.arange(1, left.shape[1] + 1, dtype=np.uint64))
+    return np.column_stack([np.zeros(len(left), np.uint64), np.cumsum(left * weights, axis=1, dtype=np.uint64)])
+
+
+def _matches(common: np.ndarray, contexts: np.ndarray, known: np.ndarray, passage: int) -> np.ndarray:
+    """Which passages around each anchor occur at another one, by the number of words before it.
+
+    Neighbours with enough words in common after the anchor form an interval. Any two places of
+    one interval match if the words before them agree as well.
+    """
+    out = np.zeros(contexts.shape, bool)
+    for before in range(contexts.shape[1]):
+        starts = common < passage - before
+        # Places that share an interval with a neighbour; the others match nothing.
+        rows = np.flatnonzero(~(starts & np.append(starts[1:], True)) & (known >= before))
+        if not len(rows):
+            continue
+        code = mix(contexts[rows, before] + mix(np.cumsum(starts)[rows].astype(np.uint64)))
+        order = np.argsort(code)
+        same = code[order][1:] == code[order][:-1]
+        out[rows[order], before] = np.append(same, False) | np.append(False, same)
+    return out
+
+
 def _neighbours(batches: Iterator[pa.RecordBatch], passage: int) -> Iterator[pa.RecordBatch]:
-    """Matches of sorted suffixes with those just before them."""
-    reach = passage - min(RUN, passage) + 1
-    held = None
+    """Passages that occur more than once, from suffixes in sorted order.
+
+    Between batches, one place of each different context of the last anchor is kept.
+    """
+    run = min(RUN, passage)
+    reach = passage - run
+    last = np.zeros((1, passage), np.uint64)  # the suffix before this batch
+    place, common, known = np.zeros((0, 2), np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    contexts, told = np.zeros((0, reach + 1), np.uint64), np.zeros((0, reach + 1), bool)
     for batch in batches:
-        place = np.column_stack([batch.column(k).to_numpy() for k in (1, 2)])
+        if not len(batch):
+            continue
+        held = len(place)
         left, right = _matrix(batch.column(3), reach), _matrix(batch.column(4), passage)
-        if held:
-            place, left, right = (np.concatenate(x) for x in zip(held, (place, left, right), strict=True))
-        for step in range(1, NEIGHBOURS + 1):
-            # Pairs within the rows held from the last batch were compared there.
-            begin = max(step, len(held[0]) if held else 0)
-            if begin >= len(place):
-                continue
-            one, other = np.s_[begin:], np.s_[begin - step : len(place) - step]
-            after, before = _common(right[one], right[other]), _common(left[one], left[other])
-            match = after + before >= passage
-            for part in (one, other):
-                doc, at = place[part][match].T
-                yield pa.record_batch([pa.array(doc), pa.array(at - before[match]), pa.array(at + after[match])], names=["doc_id", "first", "end"])
-        held = tuple(x[-NEIGHBOURS:] for x in (place, left, right))
+        earlier = np.concatenate([last, right[:-1]])
+        place = np.concatenate([place, np.column_stack([batch.column(k).to_numpy() for k in (1, 2)])])
+        common = np.append(common, _common(right, earlier))
+        known = np.append(known, (left != 0).sum(axis=1))
+        contexts = np.concatenate([contexts, _contexts(left)])
+        told = np.concatenate([told, np.zeros((len(left), reach + 1), bool)])
+        found = _matches(common, contexts, known, passage)
+        # Neighbouring passages of one anchor are reported as one span.
+        new = np.pad(found & ~told, ((0, 0), (1, 1)))
+        row, least = np.nonzero(new[:, 1:-1] & ~new[:, :-2])
+        _, most = np.nonzero(new[:, 1:-1] & ~new[:, 2:])
+        doc, at = place[row].T
+        yield pa.record_batch([pa.array(doc), pa.array(at - most), pa.array(at - least + passage)], names=["doc_id", "first", "end"])
+        copy = np.append(np.zeros(held, bool), (right == earlier).all(axis=1))
+        copy[1:] &= contexts[1:, -1] == contexts[:-1, -1]
+        copy[0] = False
+        begin = np.flatnonzero(common < run)
+        keep = np.flatnonzero(~copy)
+        keep = keep[keep >= (begin[-1] if len(begin) else 0)]
+        last = right[-1:]
+        place, common, known, contexts, told = (x[keep] for x in (place, common, known, contexts, told | found))
 
 
 def merged(spans: Column) -> Column:

@@ -6,6 +6,7 @@ import sys
 from pathlib import Path
 
 import pytest
+from invented import sentence
 
 ROOT = str(Path(__file__).resolve().parents[2])
 # Python workers import the library too.
@@ -15,11 +16,6 @@ sys.path.insert(0, ROOT)
 DOCS = "doc_id long, text string, lang string, source string, n_chars int, score string"
 
 
-def sentence(rng: random.Random, words: int, syllables: str = "ka lo mi ter un das") -> str:
-    parts = syllables.split()
-    return " ".join("".join(rng.choices(parts, k=rng.randint(1, 4))) for _ in range(words))
-
-
 @pytest.fixture(scope="session")
 def texts() -> dict[int, str | None]:
     rng = random.Random(5)

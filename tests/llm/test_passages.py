@@ -1,6 +1,9 @@
+import random
 import re
 from collections import Counter
 
+from invented import sentence
+
 from fathom.llm.decontamination import contaminated_documents
 from fathom.llm.substring_dedup import remove_repeated
 from fathom.llm.suffix_dedup import repeated_passages
@@ -40,6 +43,20 @@ def test_reports_passages_with_their_places(docs, texts):
         assert marked == {i for i, g in enumerate(gone[k]) if g} and r["repeated_words"] == len(marked)
 
 
+def test_finds_passages_among_many_places_of_a_frequent_line(spark):
+    # Two documents share 50 words; more of what follows their line stands in many other documents.
+    rng = random.Random(3)
+    before, line, one, other = (sentence(rng, n) for n in (20, 30, 12, 12))
+    texts = {0: f"{before} {line} {one}", 1: f"{before} {line} {other}"}
+    for k in range(2, 80):
+        texts[k] = f"{sentence(rng, 25)} {line} {(one, other)[k % 2]} {sentence(rng, 5)}"
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in repeated_passages(docs).collect()}
+    gone = covered(words_of(texts), 50)
+    assert {k for k, g in gone.items() if any(g)} == set(got) == {0, 1}
+    assert got == {0: [(0, 50)], 1: [(0, 50)]}
+
+
 def test_finds_benchmark_items_in_any_order(spark, docs, texts):
     item = texts[10] if len(texts[10].split()) > 30 else texts[92][:400]
     words = item.split()
