@@ -38,9 +38,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that occur more than once out of the texts; drop a text of which nothing is left."""
-    left = remove_repeated(docs.select("doc_id", "text", F.struct("*").alias(ROW)), carry=ROW)
-    text = F.when(F.col("n_removed") > 0, F.col("text")).otherwise(F.col(f"{ROW}.text"))
-    values = {c: F.col(ROW)[c] for c in docs.columns} | {"text": text}
+    # The text travels once, beside the other columns.
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias(ROW)
+    left = remove_repeated(docs.select("doc_id", "text", others), carry=ROW, whole_as_is=True)
+    values = {c: F.col("text") if c == "text" else F.col(ROW)[c] for c in docs.columns}
     if "n_chars" in docs.columns:
         values["n_chars"] = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col(f"{ROW}.n_chars")).cast(dict(docs.dtypes)["n_chars"])
     return left.where("n_removed = 0 or n_removed < n_words").select(*(v.alias(c) for c, v in values.items()))

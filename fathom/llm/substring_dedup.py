@@ -94,13 +94,14 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     return found.groupBy("doc_id").agg(F.collect_set("at").alias("windows"))
 
 
-def remove_repeated(docs: DataFrame, window: int = WINDOW_WORDS, carry: str | None = None) -> DataFrame:
+def remove_repeated(docs: DataFrame, window: int = WINDOW_WORDS, carry: str | None = None, whole_as_is: bool = False) -> DataFrame:
     """Remove every word that a repeated window covers, each time that it occurs.
 
     `docs` has doc_id (unique) and text; of other columns, only the one named by `carry` is kept.
     Returns one row per document: doc_id, n_words, n_removed and text, the words that are left,
-    joined by a space. Windows are judged on the input. A null or empty text has no words. Windows
-    of one anchor are compared by 64-bit hashes of their words.
+    joined by a space. With `whole_as_is`, a text that loses nothing keeps its own spacing, and null
+    stays null. Windows are judged on the input. A null or empty text has no words. Windows of one
+    anchor are compared by 64-bit hashes of their words.
     """
     kept_columns = [carry] if carry else []
     texts = docs.select(F.col("doc_id").cast("long"), "text", *kept_columns)
@@ -118,8 +119,10 @@ def remove_repeated(docs: DataFrame, window: int = WINDOW_WORDS, carry: str | No
                 kept = [held[a:b] for a, b in zip(starts, ends, strict=True)]
                 at = np.append(0, np.cumsum(~gone))[words.first].tolist()
                 left = [b" ".join(kept[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)]
-                yield pa.record_batch([batch.column(0).slice(row, end - row), pa.array(words.counts), pa.array(removed),
-                                       pa.array(left, pa.binary()).cast(pa.string()), *(batch.column(c).slice(row, end - row) for c in kept_columns)],
+                text = pa.array(left, pa.binary()).cast(pa.string())
+                if whole_as_is:
+                    text = pc.if_else(pa.array(removed == 0), batch.column(1).slice(row, end - row).cast(pa.string()), text)
+                yield pa.record_batch([batch.column(0).slice(row, end - row), pa.array(words.counts), pa.array(removed), text, *(batch.column(c).slice(row, end - row) for c in kept_columns)],
                                       names=["doc_id", "n_words", "n_removed", "text", *kept_columns])
 
     return (texts.join(repeated_windows(docs, window), "doc_id", "left")

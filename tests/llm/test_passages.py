@@ -34,6 +34,12 @@ def test_removes_exactly_the_words_of_repeated_windows(docs, texts):
     assert sum(map(sum, gone.values())) > 500
 
 
+def test_texts_that_lose_nothing_can_keep_their_spacing(docs, texts):
+    got = {r["doc_id"]: r for r in remove_repeated(docs, whole_as_is=True).collect()}
+    assert {k: r["text"] for k, r in got.items() if not r["n_removed"]} == {k: texts[k] for k, r in got.items() if not r["n_removed"]}
+    assert got[85]["text"] is None and got[87]["text"] == texts[87]
+
+
 def test_reports_passages_with_their_places(docs, texts):
     gone = covered(words_of(texts), 50)
     got = {r["doc_id"]: r for r in repeated_passages(docs).collect()}
