@@ -21,6 +21,8 @@ from fathom.sources.store import shared_dir
 
 #: Words in the run whose hash selects an anchor.
 RUN = 12
+#: Places of one anchor that a task may compare at once; more are dealt to several buckets.
+BUCKET_PLACES = 1000
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -54,7 +56,11 @@ def select_anchors(words: Words, passage: int) -> tuple[np.ndarray, np.ndarray,
 
 
 def repeated_anchors(docs: DataFrame, passage: int) -> DataFrame:
-    """Documents with anchors that occur elsewhere too: doc_id and the anchors' word positions."""
+    """Documents with anchors that occur elsewhere too.
+
+    Returns doc_id, `anchors`, their word positions, and `buckets`, into how many buckets of
+    BUCKET_PLACES the places of each are to be dealt.
+    """
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, _, words in slices(batch.column(1)):
@@ -66,5 +72,7 @@ def repeated_anchors(docs: DataFrame, passage: int) -> DataFrame:
 
     anchors = stored(docs.mapInArrow(select, "key long, doc_id long, at int"), "anchors")
     # Stored, so that the join below can split an anchor that very many documents share.
-    again = stored(anchors.groupBy("key").count().where("count > 1").select("key"), "repeated-anchors")
-    return anchors.join(again, "key", "left_semi").groupBy("doc_id").agg(F.collect_list("at").alias("anchors"))
+    again = stored(anchors.groupBy("key").count().where("count > 1")
+                   .select("key", F.ceil(F.col("count") / BUCKET_PLACES).cast("int").alias("buckets")), "repeated-anchors")
+    found = anchors.join(again, "key").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("at", "buckets"))).alias("found"))
+    return found.select("doc_id", F.col("found.at").alias("anchors"), F.col("found.buckets").alias("buckets"))

@@ -4,6 +4,9 @@ A window is a fixed number of words in a row. Neighbouring windows that select t
 travel together, as one packed string of their words, to the bucket of that anchor. Equal windows
 always meet there, and their sorted hashes say which occur more than once. Strings are only sent
 for anchors that occur more than once.
+
+The strings of a frequent anchor are dealt to several buckets. Each of them then passes on one place
+of every different window, and these few places are counted by window.
 """
 
 from __future__ import annotations
@@ -13,10 +16,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fathom.llm.anchors import repeated_anchors, select_anchors
+from fathom.llm.anchors import repeated_anchors, select_anchors, stored
 from fathom.llm.words import Words, mix, slices
 from fathom.sources.tables import read_table
 
@@ -26,49 +29,59 @@ WINDOW_WORDS = 35
 def _packed(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Strings of neighbouring windows around the listed anchors of each document."""
     for batch in batches:
-        doc_id, text, wanted = batch.columns
+        doc_id, text, wanted, buckets = batch.columns
         for row, end, words in slices(text):
             listed = wanted.slice(row, end - row)
             size = np.diff(np.append(listed.offsets.to_numpy()[:-1], listed.offsets.to_numpy()[-1]))
             repeated = listed.flatten().to_numpy() + np.repeat(words.first[:-1], size)
             anchor, key, low, high = select_anchors(words, window)
             use = np.isin(anchor, repeated)
-            key, low, high = key[use], low[use], high[use]
+            anchor, key, low, high = anchor[use], key[use], low[use], high[use]
+            count = buckets.slice(row, end - row).flatten().to_numpy()[np.searchsorted(repeated, anchor)]
             held = words.data.tobytes()
             strings = [held[a:b] for a, b in zip(words.starts[low].tolist(), words.ends[high + window - 1].tolist(), strict=True)]
             of = words.text_of[low]
-            yield pa.record_batch([pa.array(key.view(np.int64)), doc_id.take(pa.array(row + of)), pa.array((low - words.first[of]).astype(np.int32)),
-                                   pa.array(strings, pa.binary())], names=["key", "doc_id", "first", "words"])
+            docs, first = doc_id.take(pa.array(row + of)), low - words.first[of]
+            # By place, so that a task that runs again deals alike.
+            part = mix(docs.to_numpy().view(np.uint64) + mix(first.astype(np.uint64))) % count.astype(np.uint64)
+            yield pa.record_batch([pa.array(mix(key + part).view(np.int64)), pa.array(key.view(np.int64)), pa.array(count > 1), docs, pa.array(first.astype(np.int32)),
+                                   pa.array(strings, pa.binary())], names=["bucket", "key", "split", "doc_id", "first", "words"])
 
 
 def _repeated(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Windows that occur more than once, from strings in the order of their anchors.
+    """Windows that occur more than once in a bucket, from strings in the order of their buckets.
 
-    Between batches only one place for each different window of the last anchor is kept, however
-    often it occurs.
+    Where an anchor has several buckets, one place of each different window follows with the
+    anchor's key and the window's code. Between batches only one place for each different window
+    of the last bucket is kept, however often it occurs.
     """
-    seen = np.zeros(0, np.uint64)  # windows of the last anchor: hash, place, and whether it was reported
+    seen = np.zeros(0, np.uint64)  # windows of the last bucket: code, place, and whether it was reported
     seen_doc, seen_at, seen_told = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
     last = None
     for batch in batches:
-        for row, end, words in slices(batch.column(3).cast(pa.string())):
-            part = batch.slice(row, end - row)
-            key = part.column(0).to_numpy().view(np.uint64)
+        for row, end, words in slices(batch.column("words").cast(pa.string())):
+            bucket, key, split, doc, first = (batch.column(k).slice(row, end - row).to_numpy(zero_copy_only=False) for k in range(5))
             at = np.flatnonzero(words.fits(window))
             text = words.text_of[at]
-            code = mix(words.runs(window)[at] + mix(key[text]))
-            doc, place = part.column(1).to_numpy()[text], part.column(2).to_numpy()[text] + at - words.first[text]
-            if last is None or key[0] != last:
+            if last is None or bucket[0] != last:
                 seen, seen_doc, seen_at, seen_told = seen[:0], seen_doc[:0], seen_at[:0], seen_told[:0]
-            code, doc, place = np.append(seen, code), np.append(seen_doc, doc), np.append(seen_at, place)
+            held = len(seen)
+            code = np.append(seen, mix(words.runs(window)[at] + mix(key.view(np.uint64)[text])))
+            doc, place = np.append(seen_doc, doc[text]), np.append(seen_at, first[text] + at - words.first[text])
             told = np.append(seen_told, np.zeros(len(at), bool))
-            _, first, which, count = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
+            _, one, which, count = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
             again = count[which] > 1
-            found = again & ~told
-            yield pa.record_batch([pa.array(doc[found]), pa.array(place[found].astype(np.int32))], names=["doc_id", "at"])
-            last = key[-1]
-            carried = np.append(np.full(len(seen), key[0] == last), key[text] == last)
-            keep = first[carried[first]]
+            found = np.flatnonzero(again & ~told)
+            new = one[one >= held]
+            new = new[split[text[new - held]]]
+            rows = np.append(found, new)
+            here = np.arange(len(rows)) < len(found)
+            yield pa.record_batch([pa.array(doc[rows]), pa.array(place[rows].astype(np.int32)),
+                                   pa.array(np.append(np.zeros(len(found), np.int64), key[text[new - held]]), mask=here),
+                                   pa.array(np.where(here, np.uint64(0), code[rows]).view(np.int64), mask=here)], names=["doc_id", "at", "key", "code"])
+            last = bucket[-1]
+            carried = np.append(np.full(held, bucket[0] == last), bucket[text] == last)
+            keep = one[carried[one]]
             seen, seen_doc, seen_at, seen_told = code[keep], doc[keep], place[keep], (told | again)[keep]
 
 
@@ -88,9 +101,13 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     strings = texts.join(repeated_anchors(texts, window), "doc_id").mapInArrow(
-        lambda b: _packed(b, window), "key long, doc_id long, first int, words binary")
-    found = (strings.repartition("key").sortWithinPartitions("key")
-             .mapInArrow(lambda b: _repeated(b, window), "doc_id long, at int"))
+        lambda b: _packed(b, window), "bucket long, key long, split boolean, doc_id long, first int, words binary")
+    found = stored(strings.repartition("bucket").sortWithinPartitions("bucket")
+                   .mapInArrow(lambda b: _repeated(b, window), "doc_id long, at int, key long, code long"), "repeated-windows")
+    # No window has more places here than its anchor has buckets.
+    places = F.count("*").over(Window.partitionBy("key", "code"))
+    across = found.where("key is not null").withColumn("places", places).where("places > 1")
+    found = found.where("key is null").select("doc_id", "at").union(across.select("doc_id", "at"))
     return found.groupBy("doc_id").agg(F.collect_set("at").alias("windows"))
 
 

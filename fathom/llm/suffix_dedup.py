@@ -147,7 +147,7 @@ def repeated_passages(docs: DataFrame, passage: int = PASSAGE_WORDS) -> DataFram
     have none.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    suffixes = texts.join(repeated_anchors(texts, passage), "doc_id").mapInArrow(
+    suffixes = texts.join(repeated_anchors(texts, passage).drop("buckets"), "doc_id").mapInArrow(
         lambda b: _suffixes(b, passage), "key long, doc_id long, at int, before binary, suffix binary")
     found = (suffixes.repartition("key").sortWithinPartitions("key", "suffix", "before")
              .mapInArrow(lambda b: _neighbours(b, passage), "doc_id long, first long, end long"))

@@ -4,6 +4,7 @@ from collections import Counter
 
 from invented import sentence
 
+from fathom.llm import anchors
 from fathom.llm.decontamination import contaminated_documents
 from fathom.llm.substring_dedup import remove_repeated
 from fathom.llm.suffix_dedup import repeated_passages
@@ -34,6 +35,19 @@ def test_removes_exactly_the_words_of_repeated_windows(docs, texts):
     assert sum(map(sum, gone.values())) > 500
 
 
+def test_removes_repeats_of_an_anchor_that_fills_several_buckets(spark, monkeypatch):
+    # One line in all documents; what stands around it is the same in some of them.
+    monkeypatch.setattr(anchors, "BUCKET_PLACES", 3)
+    rng = random.Random(4)
+    line, ends = sentence(rng, 30), [sentence(rng, 9) for _ in range(12)]
+    texts = {k: f"{sentence(rng, 5)} {rng.choice(ends)} {line} {rng.choice(ends)} {sentence(rng, 5)}" for k in range(60)}
+    texts |= {60: texts[0], 61: f"{line} alone {sentence(rng, 40)}"}
+    gone = covered(words_of(texts), 35)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r["doc_id"]: r["n_removed"] for r in remove_repeated(docs).collect()} == {k: sum(g) for k, g in gone.items()}
+    assert 0 in map(sum, gone.values())
+
+
 def test_texts_that_lose_nothing_can_keep_their_spacing(docs, texts):
     got = {r["doc_id"]: r for r in remove_repeated(docs, whole_as_is=True).collect()}
     assert {k: r["text"] for k, r in got.items() if not r["n_removed"]} == {k: texts[k] for k, r in got.items() if not r["n_removed"]}
