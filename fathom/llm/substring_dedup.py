@@ -72,30 +72,34 @@ def _repeated(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Rec
             _, one, which, count = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
             again = count[which] > 1
             found = np.flatnonzero(again & ~told)
+            # Neighbouring windows are reported as one row.
+            begin = np.flatnonzero(np.append(True, (np.diff(doc[found]) != 0) | (np.diff(place[found]) != 1))[: len(found)])
             new = one[one >= held]
             new = new[split[text[new - held]]]
-            rows = np.append(found, new)
-            here = np.arange(len(rows)) < len(found)
-            yield pa.record_batch([pa.array(doc[rows]), pa.array(place[rows].astype(np.int32)),
-                                   pa.array(np.append(np.zeros(len(found), np.int64), key[text[new - held]]), mask=here),
-                                   pa.array(np.where(here, np.uint64(0), code[rows]).view(np.int64), mask=here)], names=["doc_id", "at", "key", "code"])
+            rows = np.append(found[begin], new)
+            size = np.append(np.diff(np.append(begin, len(found))), np.ones(len(new), np.int64))
+            here = np.arange(len(rows)) < len(begin)
+            yield pa.record_batch([pa.array(doc[rows]), pa.array(place[rows].astype(np.int32)), pa.array(size.astype(np.int32)),
+                                   pa.array(np.append(np.zeros(len(begin), np.int64), key[text[new - held]]), mask=here),
+                                   pa.array(code[rows].view(np.int64), mask=here)], names=["doc_id", "at", "size", "key", "code"])
             last = bucket[-1]
             carried = np.append(np.full(held, bucket[0] == last), bucket[text] == last)
             keep = one[carried[one]]
             seen, seen_doc, seen_at, seen_told = code[keep], doc[keep], place[keep], (told | again)[keep]
 
 
-def covered_words(words: Words, text: np.ndarray, at: np.ndarray, window: int) -> np.ndarray:
-    """Which words lie in a window that begins at word `at` of text `text`."""
+def covered_words(words: Words, text: np.ndarray, at: np.ndarray, size: np.ndarray, window: int) -> np.ndarray:
+    """Which words lie in the `size` neighbouring windows from word `at` of text `text` on."""
     change = np.zeros(len(words.starts) + 1, np.int64)
     start = words.first[text] + at
     np.add.at(change, start, 1)
-    np.add.at(change, start + window, -1)
+    np.add.at(change, start + size - 1 + window, -1)
     return np.cumsum(change[:-1]) > 0
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Windows of `window` words that occur elsewhere too: doc_id and `windows`, their first words.
+    """Windows of `window` words that occur elsewhere too: doc_id and `windows`, where runs of
+    neighbouring ones begin (`at`) and how many windows they hold (`size`).
 
     `docs` has doc_id and text, where doc_id is unique. Documents without any are left out.
     """
@@ -103,12 +107,12 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     strings = texts.join(repeated_anchors(texts, window), "doc_id").mapInArrow(
         lambda b: _packed(b, window), "bucket long, key long, split boolean, doc_id long, first int, words binary")
     found = stored(strings.repartition("bucket").sortWithinPartitions("bucket")
-                   .mapInArrow(lambda b: _repeated(b, window), "doc_id long, at int, key long, code long"), "repeated-windows")
+                   .mapInArrow(lambda b: _repeated(b, window), "doc_id long, at int, size int, key long, code long"), "repeated-windows")
     # No window has more places here than its anchor has buckets.
     places = F.count("*").over(Window.partitionBy("key", "code"))
     across = found.where("key is not null").withColumn("places", places).where("places > 1")
-    found = found.where("key is null").select("doc_id", "at").union(across.select("doc_id", "at"))
-    return found.groupBy("doc_id").agg(F.collect_set("at").alias("windows"))
+    found = found.where("key is null").union(across.drop("places"))
+    return found.groupBy("doc_id").agg(F.collect_list(F.struct("at", "size")).alias("windows"))
 
 
 def remove_repeated(docs: DataFrame, window: int = WINDOW_WORDS, carry: str | None = None, whole_as_is: bool = False) -> DataFrame:
@@ -128,8 +132,9 @@ def remove_repeated(docs: DataFrame, window: int = WINDOW_WORDS, carry: str | No
         for batch in batches:
             for row, end, words in slices(batch.column(1)):
                 found = batch.column("windows").slice(row, end - row)
-                size = np.array([0 if n is None else n for n in pc.list_value_length(found).to_pylist()], np.int64)
-                gone = covered_words(words, np.repeat(np.arange(end - row), size), found.flatten().to_numpy(zero_copy_only=False).astype(np.int64), window)
+                runs = np.array([0 if n is None else n for n in pc.list_value_length(found).to_pylist()], np.int64)
+                at, size = (x.to_numpy(zero_copy_only=False).astype(np.int64) for x in found.flatten().flatten())
+                gone = covered_words(words, np.repeat(np.arange(end - row), runs), at, size, window)
                 removed = np.diff(np.append(0, np.cumsum(gone))[words.first])
                 held = words.data.tobytes()
                 starts, ends = words.starts[~gone].tolist(), words.ends[~gone].tolist()
