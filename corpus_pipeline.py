@@ -21,6 +21,8 @@ from fathom.sources.tables import read_table
 
 #: The whole row of a document, carried under a name that no column of it can clash with.
 ROW = "_row"
+#: Near copies have this many percent of their runs of NEAR_WORDS words in common.
+NEAR_WORDS, NEAR_PERCENT = 5, 80
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,8 +33,11 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies: the one with the smallest doc_id, once."""
-    kept = similar_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
+    """Keep one document of each group of near copies: the one with the smallest doc_id, once.
+
+    A near copy left here would lose the text it shares when repeated passages are cut, and so would its original.
+    """
+    kept = similar_documents(docs, shingle=NEAR_WORDS, similarity=NEAR_PERCENT).where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
 
 
