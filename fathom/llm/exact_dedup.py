@@ -88,9 +88,10 @@ def equal_texts(docs: DataFrame, room: int = PAGE_BYTES) -> DataFrame:
     entries = stored(texts.select("doc_id", "key", F.unhex(F.sha2("body", 256)).alias("digest"), (F.octet_length("body") + 16).cast("long").alias("size")), "text-keys")
     slots, bits, pages = directory(entries, room)
 
+    # Each page has a task of its own.
     page = F.col("first_page") + F.pmod(F.hash("doc_id"), F.col("pages"))
     dealt = (texts.withColumn("slot", slot_of(F.col("key"), bits)).join(F.broadcast(slots), "slot")
-             .select(page.cast("int").alias("page"), "key", "body", "length", "doc_id").repartition(max(1, pages), "page"))
+             .select(page.cast("int").alias("page"), "key", "body", "length", "doc_id").repartitionById(max(1, pages), F.col("page")))
     index = stored(dealt.groupBy("page", "key", "body", "length").agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"))
                    .withColumn("digest", F.unhex(F.sha2("body", 256))), "text-index")
 
