@@ -83,8 +83,11 @@ def _known(initial: str) -> str:
     return initial if initial in ("s", "u", "a") else "?"
 
 
-def plan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Choices for all turns, from turns in descending order; the row of a conversation's first turns has its totals."""
+def plan(batches: Iterator[pd.DataFrame], most: int = CHOICES) -> Iterator[pd.DataFrame]:
+    """Choices for all turns, from turns in descending order, `most` in a row.
+
+    The row of a conversation's first turns has its totals.
+    """
     talk, out = None, []
 
     def leave(last: bool) -> None:
@@ -102,7 +105,7 @@ def plan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if talk is not None:
                     leave(True)
                 talk = {"conv": conv, "codes": [], "ahead": AT_END, "turns": None, "later": None, **dict.fromkeys(TOTALS, 0)}
-            elif len(talk["codes"]) == CHOICES:
+            elif len(talk["codes"]) == most:
                 leave(False)
             if again > 1 and fault != "blank":
                 fault = "duplicate"
@@ -116,8 +119,8 @@ def plan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 talk["illegal"] += 1
             talk["later"], talk["at"] = initial, {"turn": turn, "role": role, "digest": digest}
             if turn:
-                most, least_turn, different = talk["turns"] or (int(turn), None, 0)
-                talk["turns"] = most, int(turn), different + (least_turn != int(turn))
+                last_turn, later_turn, different = talk["turns"] or (int(turn), None, 0)
+                talk["turns"] = last_turn, int(turn), different + (later_turn != int(turn))
         if len(out) >= BATCH:
             yield pd.DataFrame(out)
             out.clear()
@@ -213,7 +216,7 @@ class Repairs:
     without a conv_id are one conversation.
     """
 
-    def __init__(self, turns: DataFrame):
+    def __init__(self, turns: DataFrame, most: int = CHOICES):
         self.rows = _rows(turns)
         self.type = turns.schema["conv_id"].dataType.simpleString()
         trimmed = F.rtrim("text", F.lit(SPACE))
@@ -224,7 +227,7 @@ class Repairs:
         light = (light.sortWithinPartitions(F.desc_nulls_last("id"), F.desc_nulls_last("at"), F.desc("role"), F.desc("digest"), F.desc("again"))
                  .select(_text("id").alias("conv"), _text("at").alias("turn"), "role", "digest", "again", "fault"))
         totals = ", ".join(f"{c} long" for c in TOTALS)
-        self.choices = stored(light.mapInPandas(plan, f"conv string, turn string, role string, digest binary, choices binary, {totals}"), "turn-repairs")
+        self.choices = stored(light.mapInPandas(lambda b: plan(b, most), f"conv string, turn string, role string, digest binary, choices binary, {totals}"), "turn-repairs")
 
     def _in_order(self) -> DataFrame:
         """Turns in order, each behind the row that holds its choice."""
