@@ -1,7 +1,8 @@
 """Turn raw documents into packed training sequences, one written stage after another.
 
 Each stage takes (spark, documents, folder of the input tables) and works on everything that the
-stage before it kept. All but the last return the columns of documents.
+stage before it kept. All but the last return the columns of documents. Within a stage, rows go by
+a hash of their doc_id and text, so a document needs no doc_id, and several may share one.
 """
 
 from __future__ import annotations
@@ -25,10 +26,17 @@ ROW = "_row"
 NEAR_WORDS, NEAR_PERCENT = 5, 80
 
 
+def by_row(docs: DataFrame) -> DataFrame:
+    """The whole row of each document, its text, and a doc_id that only exact repeats of the row share."""
+    return docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text", F.struct("*").alias(ROW))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Reject documents without a doc_id, and those whose language can't be told."""
-    rows = docs.where("doc_id is not null").select(F.struct("*").alias(ROW), "text")
-    found = identify_languages(rows, learn_languages(docs))
+    """Reject documents whose language can't be told. If no document has a language to learn from, all stay."""
+    model = learn_languages(docs)
+    if model is None:
+        return docs
+    found = identify_languages(docs.select(F.struct("*").alias(ROW), "text"), model)
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= CONFIDENCE)).select(f"{ROW}.*")
 
 
@@ -37,15 +45,18 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
     A near copy left here would lose the text it shares when repeated passages are cut, and so would its original.
     """
-    kept = similar_documents(docs, shingle=NEAR_WORDS, similarity=NEAR_PERCENT).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    rows = by_row(docs)
+    groups = similar_documents(rows, shingle=NEAR_WORDS, similarity=NEAR_PERCENT).select("doc_id", "component_id")
+    named = groups.join(rows.select("doc_id", F.col(f"{ROW}.doc_id").alias("own")), "doc_id")
+    kept = named.groupBy("component_id").agg(F.min(F.struct(F.isnull("own").alias("unnamed"), "own", "doc_id")).alias("first")).select("first.doc_id")
+    return rows.select("doc_id", ROW).join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(f"{ROW}.*")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that occur more than once out of the texts; drop a text of which nothing is left."""
     # The text travels once, beside the other columns.
     others = F.struct(*(c for c in docs.columns if c != "text")).alias(ROW)
-    left = remove_repeated(docs.select("doc_id", "text", others), carry=ROW, whole_as_is=True)
+    left = remove_repeated(docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text", others), carry=ROW, whole_as_is=True)
     values = {c: F.col("text") if c == "text" else F.col(ROW)[c] for c in docs.columns}
     if "n_chars" in docs.columns:
         values["n_chars"] = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col(f"{ROW}.n_chars")).cast(dict(docs.dtypes)["n_chars"])
@@ -54,8 +65,9 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold passages of the benchmark."""
-    leaks = contaminated_documents(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows = by_row(docs)
+    leaks = contaminated_documents(rows, read_table(spark, folder, "benchmark"))
+    return rows.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(f"{ROW}.*")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

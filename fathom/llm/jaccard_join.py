@@ -27,8 +27,9 @@ from fathom.sources.tables import read_table
 
 SHINGLE_WORDS = 3
 SIMILARITY = 90
-#: Segments beyond those that the allowed differences need, so that some may be empty.
-SPARE = 2
+#: Segments beyond those that the allowed differences need, so that some may be empty: so many,
+#: and one more for every so many allowed differences.
+SPARE, SPARE_EVERY = 2, 10
 #: Nodes in a block of a large candidate group, on average.
 BLOCK = 512
 #: Shingles that are counted at a time.
@@ -77,7 +78,7 @@ def signatures(shingles: np.ndarray, bands: Bands) -> np.ndarray:
         allowed = bands.differences(band)
         if not allowed:  # only equal sets are similar
             continue
-        count = allowed + 1 + SPARE
+        count = allowed + 1 + SPARE + allowed // SPARE_EVERY
         segment = (mix(shingles) % np.uint64(count)).astype(np.int64)
         size = np.bincount(segment, minlength=count)
         low = np.bincount(segment, (shingles & np.uint64(0xFFFFFFFF)).astype(float), count).astype(np.uint64)
