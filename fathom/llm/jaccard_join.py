@@ -95,17 +95,28 @@ def signatures(shingles: np.ndarray, bands: Bands) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
-def _describe(batches: Iterator[pa.RecordBatch], size: int, similarity: int) -> Iterator[pa.RecordBatch]:
-    bands = Bands(similarity)
+def _sets(column: pa.Array, size: int) -> Iterator[tuple[int, int, list[np.ndarray]]]:
+    """(first row, end row, shingle sets) of successive slices of texts; a text without words has an empty set."""
+    for row, end, words in slices(column, lower=True):
+        yield row, end, [s if n else s[:0] for s, n in zip(shingle_sets(words, size), words.counts, strict=True)]
+
+
+def _describe(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, end, words in slices(batch.column(1), lower=True):
-            sets = [s if n else s[:0] for s, n in zip(shingle_sets(words, size), words.counts, strict=True)]
-            found = [signatures(s, bands) if len(s) else s for s in sets]
-            at = np.append(0, np.cumsum([len(f) for f in found])).astype(np.int32)
+        for row, end, sets in _sets(batch.column(1), size):
             yield pa.record_batch([batch.column(0).slice(row, end - row), pa.array([len(s) for s in sets], pa.int64()),
-                                   pa.array([set_code(s) if len(s) else None for s in sets], pa.int64()),
-                                   pa.ListArray.from_arrays(at, np.concatenate(found).view(np.int64))],
-                                  names=["doc_id", "n_shingles", "node", "keys"])
+                                   pa.array([set_code(s) if len(s) else None for s in sets], pa.int64())], names=["doc_id", "n_shingles", "node"])
+
+
+def _sign(batches: Iterator[pa.RecordBatch], size: int, similarity: int) -> Iterator[pa.RecordBatch]:
+    """A row for each signature of each different set of a slice."""
+    bands = Bands(similarity)
+    for batch in batches:
+        for _, _, sets in _sets(batch.column(0), size):
+            different = {set_code(s): s for s in sets if len(s)}
+            found = [signatures(s, bands) for s in different.values()]
+            node = np.repeat(np.array(list(different), np.int64), [len(f) for f in found])
+            yield pa.record_batch([pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)), pa.array(node)], names=["key", "node"])
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,11 +151,12 @@ def common_counts(sets: list[np.ndarray], split: int) -> np.ndarray:
     return total
 
 
-def _verify(table: pa.Table, similarity: int) -> pa.Table:
+def _verify(table: pa.Table, shingle: int, similarity: int) -> pa.Table:
     """One link for each node of a tile, or of several small groups, that is similar to another."""
     table = table.sort_by([("group", "ascending"), ("block", "ascending"), ("node", "ascending")])
     group, block, node = (table.column(c).to_numpy() for c in ("group", "block", "node"))
-    held = table.column("shingles").to_pylist()
+    # Texts travel instead of their sets, since they compress to half the size.
+    held = [s for chunk in table.column("text").chunks for _, _, part in _sets(chunk, shingle) for s in part]
     i, j = table.column("i")[0].as_py(), table.column("j")[0].as_py()
     nodes, roots = [], []
     ends = np.append(np.flatnonzero(np.diff(group)) + 1, len(group))
@@ -152,7 +164,7 @@ def _verify(table: pa.Table, similarity: int) -> pa.Table:
         split = int((block[a:b] == i).sum()) if i != j else 0
         if b - a < 2 or i != j and split in (0, b - a):
             continue
-        sets = [np.frombuffer(x, np.uint64) for x in held[a:b]]
+        sets = held[a:b]
         size = np.array([len(x) for x in sets])
         common = common_counts(sets, split).astype(np.int64)
         x, y = np.nonzero(100 * common >= similarity * (size[: split or None, None] + size[split:] - common))
@@ -163,21 +175,20 @@ def _verify(table: pa.Table, similarity: int) -> pa.Table:
     return pa.table({"node": np.concatenate([np.zeros(0, np.int64), *nodes]), "root": np.concatenate([np.zeros(0, np.int64), *roots])})
 
 
-def _links(meetings: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """Verified links that connect all nodes that any chain of similar sets connects."""
+def _tiles(meetings: DataFrame, first: DataFrame) -> DataFrame:
+    """The tiles that each node of a candidate group is compared in, with a document that has its set."""
     hub = meetings.groupBy("key").agg(F.min("node").alias("hub"))
     near = connected_components(meetings.join(hub, "key").select("node", "hub"))
-    grouped = (sets.join(near, F.col("node") == F.col("id"), "left")
-               .select("node", "shingles", F.coalesce("component", "node").alias("group")))
+    grouped = (first.join(meetings.select("node").distinct(), "node").join(near, F.col("node") == F.col("id"), "left")
+               .select("doc_id", "node", F.coalesce("component", "node").alias("group")))
     size = grouped.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    batches = 1 + sets.count() // BLOCK
-    tiles = (grouped.join(size, "group").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             # Small groups share a call; each tile of a large one has its own.
-             .select("group", "block", "node", "shingles", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-                     F.when(F.col("blocks") > 1, F.col("group")).otherwise(F.pmod(F.xxhash64("group"), F.lit(batches))).alias("batch"),
-                     (F.col("blocks") > 1).alias("large")))
-    return stored(tiles.groupBy("batch", "large", "i", "j").applyInArrow(lambda t: _verify(t, similarity), "node long, root long"), "verified-links")
+    batches = 1 + near.count() // BLOCK
+    return (grouped.join(size, "group").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+            # Small groups share a call; each tile of a large one has its own.
+            .select("doc_id", "group", "block", "node", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+                    F.when(F.col("blocks") > 1, F.col("group")).otherwise(F.pmod(F.xxhash64("group"), F.lit(batches))).alias("batch"),
+                    (F.col("blocks") > 1).alias("large")))
 
 
 def similar_documents(docs: DataFrame, shingle: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
@@ -190,22 +201,15 @@ def similar_documents(docs: DataFrame, shingle: int = SHINGLE_WORDS, similarity:
     compared by 64-bit hashes.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    described = stored(texts.mapInArrow(lambda b: _describe(b, shingle, similarity),
-                                        "doc_id long, n_shingles long, node long, keys array<long>"), "shingle-sets")
-    meetings = stored(described.select(F.explode("keys").alias("key"), "node").repartition("key").sortWithinPartitions("key", "node")
-                      .mapInArrow(_shared, "key long, node long"), "shared-segments")
-
-    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, end, words in slices(batch.column(1), lower=True):
-                yield pa.record_batch([batch.column(2).slice(row, end - row), pa.array([s.tobytes() for s in shingle_sets(words, shingle)], pa.binary())],
-                                      names=["node", "shingles"])
-
+    described = stored(texts.mapInArrow(lambda b: _describe(b, shingle), "doc_id long, n_shingles long, node long"), "shingle-sets")
+    meetings = stored(texts.select("text").mapInArrow(lambda b: _sign(b, shingle, similarity), "key long, node long")
+                      .repartition("key").sortWithinPartitions("key", "node").mapInArrow(_shared, "key long, node long"), "shared-segments")
     first = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    wanted = first.join(meetings.select("node").distinct(), "node")
-    sets = stored(texts.join(wanted, "doc_id").select("doc_id", "text", "node").mapInArrow(sets_of, "node long, shingles binary"), "compared-sets")
+    # All nodes that any chain of similar sets connects stay connected by the verified links.
+    links = stored(texts.join(stored(_tiles(meetings, first), "tiles"), "doc_id").groupBy("batch", "large", "i", "j")
+                   .applyInArrow(lambda t: _verify(t, shingle, similarity), "node long, root long"), "verified-links")
 
-    component = connected_components(_links(meetings, sets, similarity))
+    component = connected_components(links)
     members = first.join(component, F.col("node") == F.col("id"), "left").select("node", "doc_id", F.coalesce("component", "node").alias("group"))
     groups = members.join(members.groupBy("group").agg(F.min("doc_id").alias("component_id")), "group").select("node", "component_id")
     return (described.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
