@@ -14,8 +14,9 @@ from functools import cached_property, lru_cache
 import numpy as np
 import pyarrow as pa
 
-#: Texts are handled in slices of about this many bytes, or one text if it is longer.
-SLICE_BYTES = 2 << 20
+#: Texts are handled in slices of at most so many bytes, or one text if it is longer. A slice takes
+#: about 50 times its size in arrays.
+SLICE_BYTES = (1 << 20) - 1
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -141,19 +142,19 @@ def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False, brea
     return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets))
 
 
-def byte_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(first row, end row, bytes, offsets) of successive slices of a text column, by SLICE_BYTES."""
+def byte_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(first row, end row, bytes, offsets) of successive slices of a text column, of at most `size` bytes."""
     data, offsets = texts_of(column)
     row = 0
     while row < len(column):
-        end = int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1
+        end = int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1
         end = min(len(column), max(end, row + 1))
         at = offsets[row : end + 1]
         yield row, end, data[at[0] : at[-1]], at - at[0]
         row = end
 
 
-def slices(column: pa.Array, lower: bool = False, breaks: np.ndarray = _SPACE) -> Iterator[tuple[int, int, Words]]:
+def slices(column: pa.Array, lower: bool = False, breaks: np.ndarray = _SPACE, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, Words]]:
     """(first row, end row, words) of successive slices of a text column."""
-    for row, end, data, offsets in byte_slices(column):
+    for row, end, data, offsets in byte_slices(column, size):
         yield row, end, split_words(data, offsets, lower, breaks)
