@@ -1,9 +1,7 @@
 """Table profiles: shape, types, missing values, frequencies and summaries.
 
 Missing-value counts are one aggregate over all columns.  Numeric summaries
-and quartiles run on the long (column, value) form grouped by column name, so
-the data is scanned a fixed number of times whatever the number of columns and
-every aggregate stays small enough for generated code.
+and quartiles are counted inside the tasks, all columns together.
 """
 
 from __future__ import annotations
@@ -14,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fathom.functions.columns import clean_double, is_numeric_type, missing, present
-from fathom.operators.quantiles import global_quantiles
-from fathom.operators.relational import long_values
+from fathom.operators.summaries import summarise
+
+QUARTILES = (0.25, 0.5, 0.75)
 
 
 def _spark(df: DataFrame):
@@ -51,12 +50,17 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
 
 
 def group_means(df: DataFrame, group: str, value: str) -> DataFrame:
-    """Per present group: n and mean of ``value``, beside the overall mean of all rows."""
+    """Per present group: n and mean of ``value``, beside the overall mean of all rows.
+
+    Rows are added up once by group, those without a group together, and the
+    overall mean follows from these few sums.
+    """
     v = clean_double(df, value)
-    overall = df.agg(F.avg(v)).collect()[0][0]
-    per = (df.filter(present(df, group)).groupBy(group)
-           .agg(F.count(v).alias("n"), F.avg(v).alias("mean")))
-    return per.withColumn("overall_mean", F.lit(overall).cast("double"))
+    key = F.when(present(df, group), F.col(group)).alias(group)
+    per = df.groupBy(key).agg(F.count(v).alias("n"), F.sum(v).alias("_sum")).checkpoint()
+    overall = per.agg(F.try_divide(F.sum("_sum"), F.sum("n"))).first()[0]
+    return (per.where(F.col(group).isNotNull())
+            .select(group, "n", F.try_divide("_sum", "n").alias("mean"), F.lit(overall).cast("double").alias("overall_mean")))
 
 
 def nulls_by_column(df: DataFrame) -> DataFrame:
@@ -82,34 +86,12 @@ def nulls_by_row(df: DataFrame) -> DataFrame:
         F.col("count").cast("long"))
 
 
-def column_moments(df: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
-    """count, mean, std (n-1), min and max of each column's present values, keyed by column.
-
-    Computed on the long (column, value) form: five aggregates grouped by
-    column name, combined map-side, so one small row per column leaves each task.
-    """
-    if not columns:
-        return {}
-    rows = (long_values(df, columns).groupBy("column")
-            .agg(F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
-                 F.min("value").alias("min"), F.max("value").alias("max")).collect())
-    by = {r["column"]: r.asDict() for r in rows}
-    empty = {"n": 0, "mean": None, "std": None, "min": None, "max": None}
-    return {c: by.get(c, empty) for c in columns}
-
-
 def describe(df: DataFrame, columns: Sequence[str] | None = None, exclude: Sequence[str] = ()) -> DataFrame:
     """count, mean, std (n-1), min, q1, median, q3, max of each numeric column."""
     if columns is None:
         columns = [f.name for f in df.schema.fields if is_numeric_type(f.dataType) and f.name not in set(exclude)]
     columns = list(columns)
-    m = column_moments(df, columns)
-    q = global_quantiles(df, columns, [0.25, 0.5, 0.75]) if columns else {}
-    data = []
-    for c in columns:
-        mc = m[c]
-        data.append((c, mc["n"], mc["mean"], mc["std"], mc["min"], q[(c, 0.25)], q[(c, 0.5)], q[(c, 0.75)],
-                     mc["max"]))
+    data = [(c, s.n, s.mean, s.std, s.min, *(s.quantiles[p] for p in QUARTILES), s.max) for c, s in summarise(df, columns, QUARTILES).items()]
     return _spark(df).createDataFrame(
         data, "column string, count bigint, mean double, std double, min double, q1 double, "
               "median double, q3 double, max double")
@@ -118,24 +100,23 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None, exclude: Seque
 def column_profile(df: DataFrame) -> DataFrame:
     """Type, missing counts and numeric summaries of every column, one row each.
 
-    The row count, present counts and moments come from one aggregate; the
-    quartiles from one exact-quantile pass over all numeric columns.
+    The row count and present counts come from one aggregate, the summaries of
+    the numeric columns from counts inside the tasks.
     """
     cols = df.columns
     numeric = [c for c in cols if is_numeric_type(df.schema[c].dataType)]
     aggs = [F.count(F.lit(1)).alias("_rows")]
     aggs += [F.count_if(present(df, c)).alias(f"_c{i}") for i, c in enumerate(cols)]
     row = df.agg(*aggs).collect()[0]
-    m = column_moments(df, numeric)
-    q = global_quantiles(df, numeric, [0.25, 0.5, 0.75]) if numeric else {}
+    known = summarise(df, numeric, QUARTILES)
     rows = row["_rows"]
     data = []
     for i, c in enumerate(cols):
         nn = row[f"_c{i}"]
         stats = [None] * 7
         if c in numeric:
-            mc = m[c]
-            stats = [mc["mean"], mc["std"], mc["min"], q[(c, 0.25)], q[(c, 0.5)], q[(c, 0.75)], mc["max"]]
+            s = known[c]
+            stats = [s.mean, s.std, s.min, *(s.quantiles[p] for p in QUARTILES), s.max]
         data.append((c, df.schema[c].dataType.simpleString(), rows, nn, rows - nn,
                      (100.0 * (rows - nn) / rows) if rows else None, *stats))
     return _spark(df).createDataFrame(

@@ -3,7 +3,8 @@
 The p quantile of n sorted values interpolates between the order statistics at
 0-based positions floor((n-1)p) and the next one.  Spark's exact ``percentile``
 aggregate keeps every distinct value of a group in one task, which fails for a
-hot group at scale.  Instead:
+hot group at scale.  Whole columns are counted in narrowing bins instead (see
+``summaries``).  Groups work as follows:
 
 1. One aggregate gives, per group, the count and ``percentile_approx`` values
    at p - d and p + d (d a few times the sketch's rank error).  The sketch is
@@ -20,155 +21,28 @@ range, so the result is always exact.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fathom.functions.columns import clean_double
-from fathom.operators.relational import long_values
+from fathom.operators.summaries import BINS, summarise
 
-ACCURACY = 10_000
-# Per-group sketches can be coarser: brackets of large groups are narrowed anyway.
+# Sketches can be coarse: brackets of large groups are narrowed anyway.
 GROUPED_ACCURACY = 1_000
-MAX_COLLECT = 500_000
-# Above this many columns, quantiles run on the long (column, value) form grouped by column.
-WIDE_COLUMNS = 4
-# Most rows a grouped bracket may hold before it is narrowed, and the bins used to narrow it.
+# Most rows a grouped bracket may hold before it is narrowed.
 BRACKET_ROWS = 1_000_000
-BINS = 1024
 
 
-def _positions(n: int, p: float) -> tuple[int, int, float]:
-    pos = (n - 1) * p
-    k0 = int(math.floor(pos))
-    k1 = min(k0 + 1, n - 1)
-    return k0, k1, pos - k0
-
-
-def _interpolate(v0: float, v1: float, frac: float) -> float:
-    if frac == 0.0 or v0 == v1:
-        return v0
-    return v0 + (v1 - v0) * frac
-
-
-def global_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                     accuracy: int = ACCURACY, max_collect: int = MAX_COLLECT) -> dict:
+def global_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float], bins: int = BINS) -> dict:
     """Exact quantiles of each column over its non-missing values.
 
     Returns ``{(column, p): value}`` with ``None`` for a column without values,
-    and ``{column: n}`` under the key ``"_n"``.  Only a handful of numbers per
-    column reach the driver, plus at most ``max_collect`` (value, count) pairs
-    from inside the brackets.
+    and ``{column: n}`` under the key ``"_n"``.
     """
-    columns = list(columns)
-    probs = list(probs)
-    if len(columns) > WIDE_COLUMNS:
-        return _long_quantiles(df, columns, probs, accuracy)
-    base = df.select(*[clean_double(df, c).alias(f"_v{i}") for i, c in enumerate(columns)])
-    d = 5.0 / accuracy
-    bprobs = []
-    for p in probs:
-        bprobs += [max(0.0, p - d), min(1.0, p + d)]
-    aggs = []
-    for i in range(len(columns)):
-        v = F.col(f"_v{i}")
-        aggs += [F.count(v), F.min(v), F.max(v), F.percentile_approx(v, bprobs, accuracy)]
-    row = base.agg(*aggs).collect()[0]
-
-    result: dict = {"_n": {}}
-    # target: [col index, prob, n, k0, k1, frac, lo, hi, min, max, cannot narrow]
-    targets = []
-    for i, c in enumerate(columns):
-        n, mn, mx, approx = row[4 * i], row[4 * i + 1], row[4 * i + 2], row[4 * i + 3]
-        result["_n"][c] = n
-        for j, p in enumerate(probs):
-            if n == 0:
-                result[(c, p)] = None
-                continue
-            k0, k1, frac = _positions(n, p)
-            lo = mn if p - d <= 0 else approx[2 * j]
-            hi = mx if p + d >= 1 else approx[2 * j + 1]
-            targets.append([i, p, n, k0, k1, frac, lo, hi, mn, mx, False])
-
-    pending = targets
-    while pending:
-        conds = [(F.col(f"_v{t[0]}") >= F.lit(t[6])) & (F.col(f"_v{t[0]}") <= F.lit(t[7])) for t in pending]
-        counts = []
-        for t, cond in zip(pending, conds):
-            v = F.col(f"_v{t[0]}")
-            counts += [F.count_if(v < F.lit(t[6])), F.count_if(cond)]
-        crow = base.agg(*counts).collect()[0]
-        ready, again = [], []
-        for idx, t in enumerate(pending):
-            below, inside = crow[2 * idx], crow[2 * idx + 1]
-            if below > t[3] or below + inside <= t[4]:
-                # The sketch missed: widen to the full range (always exact).
-                t[6], t[7] = t[8], t[9]
-                again.append(t)
-            elif t[6] == t[7]:
-                # Both order statistics sit on the bracket's single value.
-                result[(columns[t[0]], t[1])] = t[6]
-            else:
-                ready.append((t, below, inside))
-        wide = [x for x in ready if not x[0][10]]
-        if wide and sum(x[2] for x in wide) > max_collect:
-            # Narrow the wide brackets with a sketch over their own rows, then recount.
-            aggs = []
-            for t, below, inside in wide:
-                v = F.col(f"_v{t[0]}")
-                r0 = max(0.0, (t[3] - below) / inside - d)
-                r1 = min(1.0, (t[4] - below + 1) / inside + d)
-                aggs.append(F.percentile_approx(
-                    F.when((v >= F.lit(t[6])) & (v <= F.lit(t[7])), v), [r0, r1], accuracy))
-            nrow = base.agg(*aggs).collect()[0]
-            for (t, below, inside), nb in zip(wide, nrow):
-                if nb is not None and (nb[0], nb[1]) != (t[6], t[7]):
-                    t[6], t[7] = nb[0], nb[1]
-                else:
-                    # The sketch cannot cut this bracket further: its rows sit on
-                    # few distinct values, so the exact pick below stays small.
-                    t[10] = True
-                again.append(t)
-            ready = [x for x in ready if x not in wide]
-        if ready:
-            picks = [F.when((F.col(f"_v{t[0]}") >= F.lit(t[6])) & (F.col(f"_v{t[0]}") <= F.lit(t[7])),
-                            F.struct(F.lit(k).alias("t"), F.col(f"_v{t[0]}").alias("v")))
-                     for k, (t, _, _) in enumerate(ready)]
-            inside_rows = (base.select(F.explode(F.array(*picks)).alias("e"))
-                           .filter(F.col("e").isNotNull())
-                           .groupBy("e.t", "e.v").count().collect())
-            by_target: dict[int, list] = {}
-            for r in inside_rows:
-                by_target.setdefault(r["t"], []).append((r["v"], r["count"]))
-            for k, (t, below, _) in enumerate(ready):
-                vals = sorted(by_target.get(k, []))
-                v0 = v1 = None
-                seen = below
-                for value, cnt in vals:
-                    if v0 is None and seen + cnt > t[3]:
-                        v0 = value
-                    if seen + cnt > t[4]:
-                        v1 = value
-                        break
-                    seen += cnt
-                result[(columns[t[0]], t[1])] = _interpolate(v0, v1, t[5])
-        pending = again
-    return result
-
-
-def _long_quantiles(df: DataFrame, columns: list[str], probs: list[float], accuracy: int) -> dict:
-    """Quantiles of many columns as grouped quantiles of the long (column, value) form."""
-    names = [f"q{j}" for j in range(len(probs))]
-    rows = grouped_quantiles(long_values(df, columns), ["column"], "value", probs, names,
-                             min(accuracy, GROUPED_ACCURACY)).collect()
-    by = {r["column"]: r for r in rows}
-    result: dict = {"_n": {c: (by[c]["n"] if c in by else 0) for c in columns}}
-    for c in columns:
-        for j, p in enumerate(probs):
-            result[(c, p)] = by[c][names[j]] if c in by else None
-    return result
+    found = summarise(df, columns, probs, moments=False, bins=bins)
+    return {"_n": {c: s.n for c, s in found.items()}} | {(c, p): q for c, s in found.items() for p, q in s.quantiles.items()}
 
 
 def quantiles_of(df: DataFrame, column: str, probs: Sequence[float], **kw) -> list:

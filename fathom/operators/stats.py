@@ -9,8 +9,10 @@ never rejected.  NULL and NaN inputs are dropped.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from fathom.functions import probability as P
 from fathom.functions.columns import clean_double
 from fathom.operators.quantiles import grouped_quantiles
 from fathom.operators.relational import running_totals
+from fathom.operators.summaries import cross_products
 
 ALPHA = 0.05
 
@@ -162,32 +165,16 @@ def spearman(df: DataFrame, x: str, y: str, alpha: float = ALPHA) -> DataFrame:
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pairwise-complete Pearson r for each pair (col_a, col_b), col_b earlier in ``columns``.
 
-    Each row emits one (pair, x, y) entry per pair where both values are
-    present; a grouped aggregate by pair (regr_count, regr_sxx, regr_syy,
-    regr_sxy, combined map-side) gives each pair's sums.  A column absent from
-    ``df`` counts as all NULL.  r is NULL when n < 2 or either column is
-    constant on the pair's rows.
+    Each task adds up the sums of all pairs and returns a row for each pair.  A
+    column absent from ``df`` counts as all NULL.  r is NULL when n < 2 or
+    either column is constant on the pair's rows.
     """
     columns = list(columns)
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[:i]]
-    if not pairs:
-        return df.sparkSession.createDataFrame([], "col_a string, col_b string, n bigint, r double")
-    clean = df.select(*[(clean_double(df, c) if c in df.columns else F.lit(None).cast("double")).alias(f"_c{i}")
-                        for i, c in enumerate(columns)])
-    pos = {c: F.col(f"_c{i}") for i, c in enumerate(columns)}
-    items = F.array(*[F.struct(F.lit(k).alias("k"), pos[b].alias("x"), pos[a].alias("y"))
-                      for k, (a, b) in enumerate(pairs)])
-    entries = (clean.select(F.explode(items).alias("e")).select("e.*")
-               .filter(F.col("x").isNotNull() & F.col("y").isNotNull()))
-    sums = entries.groupBy("k").agg(F.regr_count("y", "x").alias("n"), F.regr_sxx("y", "x").alias("sxx"),
-                                    F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"))
-    by = {r["k"]: r for r in sums.collect()}
+    sums = cross_products(df, columns)
     data = []
-    for k, (a, b) in enumerate(pairs):
-        r, n = None, 0
-        if k in by:
-            n, sxx, syy, sxy = by[k]["n"], by[k]["sxx"], by[k]["syy"], by[k]["sxy"]
-            if n >= 2 and sxx and syy and sxx > 0 and syy > 0:
-                r = max(-1.0, min(1.0, sxy / (sxx * syy) ** 0.5))
-        data.append((a, b, int(n or 0), r))
+    for i, a in enumerate(columns):
+        for j, b in enumerate(columns[:i]):
+            scale = math.sqrt(sums.spread[i, j]) * math.sqrt(sums.spread[j, i])
+            r = float(np.clip(sums.both[i, j] / scale, -1, 1)) if sums.n[i, j] >= 2 and scale > 0 else None
+            data.append((a, b, int(sums.n[i, j]), r))
     return df.sparkSession.createDataFrame(data, "col_a string, col_b string, n bigint, r double")

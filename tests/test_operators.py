@@ -27,12 +27,12 @@ def test_quantiles_worked_example(spark):
     assert quantiles.quantiles_of(df, "x", [0.25, 0.75]) == [1.75, 4.75]
 
 
-def test_quantiles_match_sorting_with_ties_and_narrow_sketch(spark):
+def test_quantiles_match_sorting_with_ties_and_few_bins(spark):
     rnd = random.Random(5)
     vals = [float(rnd.randint(0, 50)) for _ in range(3000)] + [7.0] * 1500
     df = spark.createDataFrame([(v,) for v in vals], "x double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
-    got = quantiles.quantiles_of(df, "x", probs, accuracy=10, max_collect=50)
+    got = quantiles.quantiles_of(df, "x", probs, bins=3)
     assert got == pytest.approx([linear_quantile(vals, p) for p in probs])
 
 
