@@ -8,14 +8,17 @@ inner edges at or below it, so it agrees with the edges exactly.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fathom.functions.columns import clean_double
 from fathom.operators.quantiles import grouped_quantiles
 from fathom.operators.relational import long_values
+from fathom.operators.summaries import numbers
 
 # Above this many columns, column ranges are found on the long (column, value) form.
 WIDE_COLUMNS = 40
@@ -154,3 +157,35 @@ def binned_scatter(df: DataFrame, x: str, y: str, facet: str | None = None, hue:
     if hue is not None:
         aggs.append(F.avg("_h").alias(f"mean_{hue}"))
     return binned.groupBy(*group).agg(*aggs)
+
+
+def column_scatters(df: DataFrame, columns: Sequence[str], y: str, bins: int = 10) -> DataFrame:
+    """Counts per cell of ``y`` against each of several columns: column, x_bin, y_bin, count.
+
+    Each column uses the rows where it and ``y`` are present, and both axes span
+    these rows.  One pass finds the ranges.  In the second, each task fills a
+    grid for every column, so no row is repeated for its columns.  A column that
+    is absent or has no values gives no rows.
+    """
+    columns = [c for c in columns if c in df.columns]
+    rows = numbers(df, [y, *columns]).where("c0 is not null")
+    held = [F.when(F.col(f"c{k}").isNotNull(), F.col("c0")) for k in range(1, len(columns) + 1)]
+    ends = [f(c) for k, own in enumerate(held, 1) for c in (F.col(f"c{k}"), own) for f in (F.min, F.max)]
+    found = list(rows.agg(*ends).first()) if columns else []
+    inner = {k: [np.array(edges(*found[4 * k + a : 4 * k + a + 2], bins)[1:-1]) for a in (0, 2)] for k in range(len(columns)) if found[4 * k] is not None}
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grids = {k: np.zeros(bins * bins, np.int64) for k in inner}
+        for batch in batches:
+            value = batch.column(0).to_numpy()
+            for k, (across, up) in inner.items():
+                there = batch.column(k + 1).is_valid().to_numpy(zero_copy_only=False)
+                x = batch.column(k + 1).drop_null().to_numpy()
+                cell = np.searchsorted(across, x, side="right") * bins + np.searchsorted(up, value[there], side="right")
+                grids[k] += np.bincount(cell, minlength=bins * bins)
+        out = [(columns[k], cell // bins + 1, cell % bins + 1, int(grid[cell])) for k, grid in grids.items() for cell in np.flatnonzero(grid).tolist()]
+        yield pa.RecordBatch.from_pylist([dict(zip(names, r, strict=True)) for r in out], pa.schema(list(zip(names, types, strict=True))))
+
+    names, types = ["column", "x_bin", "y_bin", "count"], [pa.string(), pa.int32(), pa.int32(), pa.int64()]
+    return (rows.mapInArrow(fill, "column string, x_bin int, y_bin int, count long")
+            .groupBy("column", "x_bin", "y_bin").agg(F.sum("count").alias("count")))

@@ -49,7 +49,7 @@ class Summary:
     quantiles: dict[float, float | None] = field(default_factory=dict)
 
 
-def _numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The columns as doubles under plain names, NaN turned into NULL; an absent column is all NULL."""
     return df.select(*((clean_double(df, c) if c in df.columns else F.lit(None).cast("double")).alias(f"c{k}") for k, c in enumerate(columns)))
 
@@ -105,7 +105,7 @@ def summarise(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = ()
     columns = list(columns)
     if not columns:
         return {}
-    rows = _numbers(df, columns)
+    rows = numbers(df, columns)
     found = {c: Summary(quantiles=dict.fromkeys(probs)) for c in columns}
     known: dict[tuple[int, int], float] = {}  # values by column and rank
     # Where each wanted rank lies: (column, rank) -> (least key, greatest key, values below them).
@@ -191,7 +191,7 @@ def cross_products(df: DataFrame, columns: Sequence[str]) -> Products:
     `df` counts as all NULL. Pairs that hold an infinite value have NaN sums.
     """
     columns = list(columns)
-    size, rows = len(columns), _numbers(df, columns)
+    size, rows = len(columns), numbers(df, columns)
     # Sums around a common centre add up across tasks and keep their digits.
     means = rows.agg(*(F.avg(F.when(F.abs(c) < math.inf, F.col(c))) for c in rows.columns)).first()
     centre = np.array([m if m is not None and math.isfinite(m) else 0.0 for m in means])

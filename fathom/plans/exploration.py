@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathom.functions.columns import (abs_error, county_name, double_columns, inverse_log10,
-                                      parse_date_strict, tract_code, whole_number_text)
-from fathom.operators import clean, distributions, features, profile, stats
+                                      nan_to_null, parse_date_strict, tract_code, whole_number_text)
+from fathom.operators import clean, cluster, distributions, features, profile, regression, stats
 from fathom.plans import listings
 from fathom.sources import store
 
@@ -30,6 +30,10 @@ CORRELATION_COLUMNS = [
     "tax_value", "landtaxvaluedollarcnt", "censustractandblock", "inverselogerror", "abslogerror",
 ]
 
+MODEL_FEATURES = ["bathrooms", "bedrooms", "calculatedfinishedsquarefeet", "lotsize", "yearbuilt", "tax_value"]
+PLACE_AND_VALUE = ["latitude", "longitude", "tax_value"]
+CLUSTERS, RESTART_SEEDS = 5, tuple(range(20))
+
 COUNTIES_FOR_LEVENE = ["Ventura", "Orange"]
 BEDROOM_GROUPS = [float(b) for b in range(1, 10)]
 
@@ -81,6 +85,11 @@ def _train_raw(spark: SparkSession, folder: str) -> DataFrame:
     return train_before_trim(exploration_base(spark, folder))
 
 
+def with_zip(df: DataFrame) -> DataFrame:
+    """Rows whose zip code is known; none if cleaning dropped the column."""
+    return df.where(nan_to_null(col_or_null(df, "regionidzip")).isNotNull())
+
+
 def logerror_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return distributions.histogram(exploration_base(spark, folder), "logerror")
 
@@ -127,8 +136,7 @@ def county_error_anova(spark: SparkSession, folder: str) -> DataFrame:
 
 def bedroom_error_anova(spark: SparkSession, folder: str) -> DataFrame:
     t = explore_train_listings(spark, folder)
-    zip_col = col_or_null(t, "regionidzip")
-    t = t.filter(F.nanvl(zip_col, F.lit(None).cast("double")).isNotNull())
+    t = with_zip(t)
     t = t.withColumn("_bedrooms", col_or_null(t, "bedrooms"))
     return stats.anova_oneway(t, "_bedrooms", "logerror", groups=BEDROOM_GROUPS)
 
@@ -144,17 +152,32 @@ def listing_correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def zip_error_bias(spark: SparkSession, folder: str) -> DataFrame:
     """One-sided t-test of each zip code's mean log error against the overall mean."""
     t = explore_train_listings(spark, folder)
-    zip_col = col_or_null(t, "regionidzip")
-    t = t.filter(F.nanvl(zip_col, F.lit(None).cast("double")).isNotNull())
-    return stats.group_ttest(t, whole_number_text(zip_col), "logerror", alternative="greater")
+    t = with_zip(t)
+    return stats.group_ttest(t, whole_number_text(col_or_null(t, "regionidzip")), "logerror", alternative="greater")
+
+
+def zip_error_bias_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the zip codes flagged on the train rows are still biased on the validation rows.
+
+    The fences of the inverse log error come from the train rows alone.
+    """
+    flagged = zip_error_bias(spark, folder).where("reject").select("segment")
+    base = with_error_transforms(features.train_validate_test(exploration_base(spark, folder), "parcelid"))
+    fences = clean.iqr_fences(base.where("split = 'train'"), "inverselogerror")
+    used = with_zip(base.where("split = 'validate'").where(clean.inside_fences(base, "inverselogerror", *fences)))
+    # The mean is of all rows, so the test runs on every segment before the flagged ones are picked.
+    tested = stats.group_ttest(used, whole_number_text(col_or_null(used, "regionidzip")), "logerror")
+    overall = used.agg(F.avg("logerror")).first()[0]
+    return flagged.join(tested.drop("overall_mean"), "segment", "left").select(
+        "segment", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "mean", F.lit(overall).cast("double").alias("overall_mean"),
+        "t", "p_value", F.coalesce("reject", F.lit(False)).alias("confirmed"))
 
 
 def tract_error_bias(spark: SparkSession, folder: str) -> DataFrame:
     """One-sided t-test of each census tract's mean log error against the overall mean."""
     t = explore_train_listings(spark, folder)
-    zip_col, block = col_or_null(t, "regionidzip"), col_or_null(t, "censustractandblock")
-    t = t.filter(F.nanvl(zip_col, F.lit(None).cast("double")).isNotNull()
-                 & F.nanvl(block, F.lit(None).cast("double")).isNotNull())
+    block = col_or_null(t, "censustractandblock")
+    t = with_zip(t).where(nan_to_null(block).isNotNull())
     return stats.group_ttest(t, tract_code(block), "logerror", alternative="greater")
 
 
@@ -164,6 +187,29 @@ def county_error_box_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def bedroom_error_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     t = explore_train_listings(spark, folder)
-    zip_col = col_or_null(t, "regionidzip")
-    t = t.filter(F.nanvl(zip_col, F.lit(None).cast("double")).isNotNull())
+    t = with_zip(t)
     return distributions.box_stats(t, whole_number_text(col_or_null(t, "bedrooms")), "logerror")
+
+
+def abs_error_scatter_by_column(spark: SparkSession, folder: str) -> DataFrame:
+    """Binned scatter of the error magnitude against each of the seventeen listing columns."""
+    return distributions.column_scatters(with_zip(explore_train_listings(spark, folder)), CORRELATION_COLUMNS, "abslogerror")
+
+
+def logerror_linear_model(spark: SparkSession, folder: str) -> DataFrame:
+    """How much better a linear model of the log error does than its mean, on each split."""
+    rows = features.train_validate_test(exploration_base(spark, folder), "parcelid")
+    return regression.model_errors(rows, "split", "logerror", [c for c in MODEL_FEATURES if c in rows.columns], F.col("split") == "train")
+
+
+def listing_cluster_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Clusters of the train listings by place and assessed value, with the mean log error of each."""
+    rows = regression.finite_rows(_train_raw(spark, folder), PLACE_AND_VALUE).select(*PLACE_AND_VALUE, "logerror")
+    ranges = features.minmax_fit(rows, PLACE_AND_VALUE)
+    scaled = features.minmax_apply(rows, ranges)
+    fit = cluster.order_centres(cluster.kmeans_fit(scaled, PLACE_AND_VALUE, CLUSTERS, RESTART_SEEDS), key=lambda c: (c[0], c[1]))
+    centres = [[low + x * (high - low) for x, (low, high) in zip(c, ranges.values(), strict=True)] for c in fit.centres]
+    named = spark.createDataFrame([(k, *c) for k, c in enumerate(centres)], "cluster int, latitude double, longitude double, tax_value double")
+    errors = (cluster.assign(scaled, PLACE_AND_VALUE, fit.centres).groupBy("cluster")
+              .agg(F.count("*").alias("size"), F.avg("logerror").alias("mean_logerror")))
+    return named.join(errors, "cluster").select("cluster", *PLACE_AND_VALUE, "size", "mean_logerror")

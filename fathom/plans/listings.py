@@ -9,6 +9,8 @@ wrangle:  segment, drop sparse columns then sparse rows, trim bathroom outliers.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +18,8 @@ from pyspark.sql import types as T
 from fathom.operators import clean, features, profile, relational
 from fathom.sources import store, tables
 
+LOG = logging.getLogger(__name__)
+
 # Output columns of the listing extract, in order.
 LISTING_COLUMNS = [
     "parcelid", "basementsqft", "bathrooms", "bedrooms", "calculatedbathnbr",
@@ -140,20 +144,23 @@ def single_family_segment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wrangle_single_family(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned single-family listings; prints the profile of the rows before cleaning."""
-    segment_profile(spark, folder).show(len(LISTING_COLUMNS), truncate=False)
+    """The cleaned single-family listings; reports where the profile of the rows before cleaning is stored."""
+    _, path = stored_profile(spark, folder)
+    LOG.info("profile of the single-family listings before cleaning: %s", path)
     return wrangle(acquire_latest_listings(spark, folder))
 
 
-def segment_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Column-by-column profile of the single-family rows before cleaning."""
-    return profile.column_profile(single_family(acquire_latest_listings(spark, folder)))
+def stored_profile(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
+    """The column profile of the single-family rows before cleaning, made once for each extract, and its path."""
+    rows = single_family(acquire_latest_listings(spark, folder))
+    path = store.store_path(spark, f"single_family_profile_{EXTRACT_VERSION}", folder, store.completed_at(spark, extract_path(spark, folder)))
+    return store.cached_parquet(spark, path, lambda: profile.column_profile(rows).coalesce(1)), path
 
 
 def single_family_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The profile of the single-family rows; prints the first three of them."""
     single_family_first_rows(spark, folder).show(truncate=False)
-    return segment_profile(spark, folder)
+    return stored_profile(spark, folder)[0]
 
 
 def single_family_first_rows(spark: SparkSession, folder: str) -> DataFrame:

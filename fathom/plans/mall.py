@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathom.operators import clean, cluster, features, profile, relational
+from fathom.operators import clean, cluster, distributions, features, profile, relational
 from fathom.sources import tables
 
 KEY = "customer_id"
@@ -123,21 +123,34 @@ def mall_cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:
                      F.count(CATEGORY).cast("double")).alias("female_share"))
 
 
+def clustered_both_ways(df: DataFrame) -> DataFrame:
+    """Customers with their cluster among five on raw measures, and among five on scaled ones.
+
+    Both are numbered by ascending income, then spending score, of the centre.
+    """
+    rows = clustering_rows(df)
+    out = rows.withColumns({f"r_{c}": F.col(c).cast("double") for c in MEASURES})
+    for columns, name in (([f"r_{c}" for c in MEASURES], "raw_cluster"), (SCALED, "scaled_cluster")):
+        fit = cluster.order_centres(cluster.kmeans_fit(out, columns, K, RESTART_SEEDS), key=income_then_score)
+        out = cluster.assign(out, columns, fit.centres, name)
+    return out
+
+
 def mall_kmeans_scaling_effect(spark: SparkSession, folder: str) -> DataFrame:
     """Five clusters on raw and on scaled measures, cross-tabulated.
 
-    Both labelings are numbered by ascending income then spending score of the
-    centre, so matching segments line up on the diagonal when scaling does not
-    change the grouping.
+    Matching segments line up on the diagonal when scaling does not change the
+    grouping.
     """
-    rows = clustering_rows(tables.mall_customers(spark, folder))
-    raw_rows = rows.withColumns({f"r_{c}": F.col(c).cast("double") for c in MEASURES})
-    raw = [f"r_{c}" for c in MEASURES]
-    raw_fit = cluster.order_centres(cluster.kmeans_fit(raw_rows, raw, K, RESTART_SEEDS), key=income_then_score)
-    scaled_fit = cluster.order_centres(cluster.kmeans_fit(raw_rows, SCALED, K, RESTART_SEEDS), key=income_then_score)
-    a = cluster.assign(raw_rows, raw, raw_fit.centres, "raw_cluster")
-    a = cluster.assign(a, SCALED, scaled_fit.centres, "scaled_cluster")
-    return cluster.crosstab(a, "raw_cluster", "scaled_cluster")
+    return cluster.crosstab(clustered_both_ways(tables.mall_customers(spark, folder)), "raw_cluster", "scaled_cluster")
+
+
+def mall_cluster_scatter(spark: SparkSession, folder: str) -> DataFrame:
+    """Binned scatter of income against spending score by cluster, for clusters on raw and on scaled measures."""
+    rows = clustered_both_ways(tables.mall_customers(spark, folder))
+    raw, scaled = (distributions.binned_scatter(rows.withColumnRenamed(f"{name}_cluster", "cluster"), "annual_income", "spending_score", facet="cluster")
+                   .select(F.lit(name).alias("scaling"), "cluster", "x_bin", "y_bin", "count") for name in ("raw", "scaled"))
+    return raw.union(scaled)
 
 
 def mall_profile(spark: SparkSession, folder: str) -> DataFrame:

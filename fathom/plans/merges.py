@@ -22,7 +22,6 @@ from fathom.plans import listings
 from fathom.sources import store
 
 SALE_ID = "sale_id"
-BUCKETS = 64
 WIN_ORDER = ["transactiondate", SALE_ID]
 
 
@@ -39,13 +38,14 @@ def _winner(df: DataFrame) -> DataFrame:
 
 
 def store_listings(spark: SparkSession, path: str, parcels: DataFrame, sales: DataFrame,
-                   lookups: list[tuple[DataFrame, str]], buckets: int = BUCKETS) -> None:
+                   lookups: list[tuple[DataFrame, str]], buckets: int | None = None) -> None:
     """Write the keyed latest-listing table for ``sales`` at ``path`` (replacing it)."""
+    buckets = buckets or store.buckets_for(sales.count())
     store.write_keyed(listing_rows(parcels, sales, lookups), path, "parcelid", buckets)
 
 
 def merge_sales(spark: SparkSession, path: str, parcels: DataFrame, new_sales: DataFrame,
-                lookups: list[tuple[DataFrame, str]], buckets: int = BUCKETS) -> None:
+                lookups: list[tuple[DataFrame, str]], buckets: int | None = None) -> None:
     """Upsert ``new_sales`` into the keyed latest-listing table at ``path``."""
     store.upsert(spark, path, listing_rows(parcels, new_sales, lookups), "parcelid", buckets, resolve=_winner)
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathom.functions.columns import (abs_error, county_name, inverse_log10, numeric_columns, parse_date_strict,
-                                      tract_code)
+from fathom.functions.columns import (abs_error, county_name, inverse_log10, nan_to_null, numeric_columns,
+                                      parse_date_strict, tract_code)
 from fathom.operators import clean, profile, sketches
 from fathom.operators.quantiles import global_quantiles
-from fathom.sources import tables
+from fathom.sources import store, tables
 
 KEY = "parcelid"
 SPARSE_ROW_SHARE = 0.9
@@ -77,14 +77,21 @@ def distinct_zips(spark: SparkSession, folder: str) -> DataFrame:
     return profile.distinct_values(tables.parcels(spark, folder), "regionidzip")
 
 
-def sales_with_zip(spark: SparkSession, folder: str) -> DataFrame:
-    """Every sale (copies included) with its parcel's zip code.
+def joined_errors(sales: DataFrame, parcels: DataFrame) -> DataFrame:
+    """Every sale of a known parcel (copies included) with the parcel's zip code, census tract and county."""
+    places = parcels.select(KEY, nan_to_null(F.col("regionidzip")).alias("regionidzip"),
+                            tract_code(F.col("censustractandblock")).alias("tract"), county_name(F.col("fips")).alias("county"))
+    return sales.select("id", KEY, "logerror", "transactiondate").join(places, KEY).select(
+        "id", KEY, "logerror", "transactiondate", "regionidzip", "tract", "county")
 
-    A sort-merge join on parcelid: both sides grow with the data, and a
-    parcel has only a few sales, so the join key is never hot.
-    """
-    parcels = tables.parcels(spark, folder).select(KEY, "regionidzip")
-    return tables.sales(spark, folder).join(parcels, KEY, "inner")
+
+def parcel_error_join(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales joined to their parcels, stored by parcel on first use for all reports per segment."""
+    path = store.store_path(spark, "parcel_errors", folder)
+    if store.read_manifest(spark, path) is None:
+        sales = tables.sales(spark, folder)
+        store.write_keyed(joined_errors(sales, tables.parcels(spark, folder)), path, KEY, store.buckets_for(sales.count()))
+    return store.read_keyed(spark, path)
 
 
 def zip_error_means(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,9 +100,7 @@ def zip_error_means(spark: SparkSession, folder: str) -> DataFrame:
     The per-zip aggregate combines partially before its shuffle, so the zip
     holding a tenth of all parcels costs no more than any other.
     """
-    joined = sales_with_zip(spark, folder)
-    means = profile.group_means(joined, "regionidzip", "logerror")
-    return means.select("regionidzip", F.col("n").cast("long"), "mean", "overall_mean")
+    return profile.group_means(parcel_error_join(spark, folder), "regionidzip", "logerror")
 
 
 def approx_error_fences(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,6 +126,5 @@ def approx_top_zips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_zip_median_error(spark: SparkSession, folder: str) -> DataFrame:
-    joined = sales_with_zip(spark, folder)
-    return sketches.approx_group_median(joined, "regionidzip", "logerror", rank_error=0.01)
+    return sketches.approx_group_median(parcel_error_join(spark, folder), "regionidzip", "logerror", rank_error=0.01)
 

@@ -46,7 +46,7 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def _upsert_once(rows: DataFrame, table_path: str, key: str, buckets: int, order: list[str]) -> None:
+def _upsert_once(rows: DataFrame, table_path: str, key: str, buckets: int | None, order: list[str]) -> None:
     """Merge a micro-batch that is computed a single time, though the merge reads it more than once."""
     rows.persist()
     try:
@@ -56,7 +56,7 @@ def _upsert_once(rows: DataFrame, table_path: str, key: str, buckets: int, order
 
 
 def latest_sale_per_parcel(sales: DataFrame, table_path: str, checkpoint: str,
-                           buckets: int = 64, available_now: bool = True) -> StreamingQuery:
+                           buckets: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep each parcel's latest sale in the keyed table at ``table_path``."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         latest = relational.latest_per_key(batch, "parcelid", LATEST_ORDER)
@@ -65,7 +65,7 @@ def latest_sale_per_parcel(sales: DataFrame, table_path: str, checkpoint: str,
     return _start(sales.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
-def _aggregate_sink(table_path: str, key: str, buckets: int):
+def _aggregate_sink(table_path: str, key: str, buckets: int | None):
     """foreachBatch writer: rows of a later batch replace the stored rows of their key."""
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn(BATCH, F.lit(batch_id).cast("long"))
@@ -74,7 +74,7 @@ def _aggregate_sink(table_path: str, key: str, buckets: int):
 
 
 def zip_error_stats(sales: DataFrame, parcels: DataFrame, table_path: str, checkpoint: str,
-                    buckets: int = 16, available_now: bool = True) -> StreamingQuery:
+                    buckets: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Running n, mean and sample variance of log error per zip code.
 
     Each record takes its parcel's zip through a stream-static join; records
@@ -90,7 +90,7 @@ def zip_error_stats(sales: DataFrame, parcels: DataFrame, table_path: str, check
 
 
 def daily_sale_counts(sales: DataFrame, table_path: str, checkpoint: str,
-                      buckets: int = 16, available_now: bool = True) -> StreamingQuery:
+                      buckets: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Sales and mean log error per transaction date text, late records included."""
     daily = sales.groupBy("transactiondate").agg(
         F.count(F.lit(1)).alias("sales"), F.avg("logerror").alias("mean_logerror"))

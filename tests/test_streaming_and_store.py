@@ -140,6 +140,33 @@ def test_upsert_stopped_before_publishing_changes_nothing(spark, tmp_path, monke
     assert dict(map(tuple, store.read_keyed(spark, path).collect())) == expected
 
 
+def test_full_buckets_split_and_lose_nothing(spark, tmp_path, monkeypatch):
+    path, expected = str(tmp_path / "table"), {}
+    for batch in range(4):  # each is larger than the table before, and repeats some of its keys
+        rows = {k: batch for k in range(50 * batch, 50 * batch + 60 * 2**batch)}
+        expected |= rows
+        new = spark.createDataFrame(list(rows.items()), "k long, v int")
+        if batch == 3:
+            with monkeypatch.context() as stop:
+                stop.setattr(store, "publish", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
+                with pytest.raises(RuntimeError, match="stopped"):
+                    store.upsert(spark, path, new, "k", None, later, room=50)
+        for _ in range(2):
+            store.upsert(spark, path, new, "k", 1, later, room=50)
+        assert sorted(map(tuple, store.read_keyed(spark, path).collect())) == sorted(expected.items())
+    held = store.read_manifest(spark, path)
+    assert len(held) >= len(expected) / 50 and max(h["rows"] for h in held.values()) <= 60
+    assert sum(h["rows"] for h in held.values()) == len(expected)
+
+
+def test_keyed_table_without_rows(spark, tmp_path):
+    path = str(tmp_path / "table")
+    store.write_keyed(spark.createDataFrame([], "k long, v int"), path, "k")
+    assert store.read_keyed(spark, path).count() == 0
+    store.upsert(spark, path, spark.createDataFrame([(1, 2)], "k long, v int"), "k", None, later)
+    assert store.read_keyed(spark, path).collect() == [(1, 2)]
+
+
 def test_small_batch_leaves_other_buckets_untouched(spark, tmp_path):
     path = str(tmp_path / "table")
     store.write_keyed(spark.range(200).selectExpr("id as k", "0 as v"), path, "k", 16)
