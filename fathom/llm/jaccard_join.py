@@ -32,6 +32,8 @@ SIMILARITY = 90
 SPARE, SPARE_EVERY = 2, 10
 #: Nodes in a block of a large candidate group, on average.
 BLOCK = 512
+#: Links that a task holds before it tells them.
+LINKS = 1 << 20
 #: Shingles that are counted at a time.
 COLUMNS = 4096
 
@@ -119,18 +121,33 @@ def _sign(batches: Iterator[pa.RecordBatch], size: int, similarity: int) -> Iter
             yield pa.record_batch([pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)), pa.array(node)], names=["key", "node"])
 
 
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (key, node), in order, whose key has more than one node; each once."""
-    held, told = np.zeros((0, 2), np.int64), False  # the last row, and whether the one before shares its key
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link the nodes of each key to its first one, from rows (key, node) in order.
+
+    Similar sets meet under many keys. A task tells most links once.
+    """
+    first = np.zeros((0, 2), np.int64)  # the first row of the last key
+    found, size = [], 0
     for batch in batches:
-        rows = np.concatenate([held, np.column_stack([c.to_numpy() for c in batch.columns])])
-        rows = rows[np.append(True, (rows[1:] != rows[:-1]).any(axis=1))]
-        same = rows[1:, 0] == rows[:-1, 0]
-        keep = np.append(told, same) | np.append(same, False)
-        yield pa.record_batch([pa.array(rows[:-1][keep[:-1], k]) for k in (0, 1)], names=["key", "node"])
-        held, told = rows[-1:], bool(keep[-1])
-    if told:
-        yield pa.record_batch([pa.array(held[:, k]) for k in (0, 1)], names=["key", "node"])
+        rows = np.concatenate([first, np.column_stack([c.to_numpy() for c in batch.columns])])
+        if not len(rows):
+            continue
+        start = np.flatnonzero(np.append(True, rows[1:, 0] != rows[:-1, 0]))
+        hub = np.repeat(rows[start, 1], np.diff(np.append(start, len(rows))))
+        links = np.column_stack([rows[:, 1], hub])[rows[:, 1] != hub]
+        found, size, first = [*found, links], size + len(links), rows[start[-1:]]
+        if size > LINKS:
+            found = [np.unique(np.concatenate(found), axis=0)]
+            size = len(found[0])
+            if size > LINKS // 2:
+                yield _links(found)
+                found, size = [], 0
+    if found:
+        yield _links([np.unique(np.concatenate(found), axis=0)])
+
+
+def _links(found: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(found[0][:, k].copy()) for k in (0, 1)], names=["node", "hub"])
 
 
 def common_counts(sets: list[np.ndarray], split: int) -> np.ndarray:
@@ -177,10 +194,9 @@ def _verify(table: pa.Table, shingle: int, similarity: int) -> pa.Table:
 
 def _tiles(meetings: DataFrame, first: DataFrame) -> DataFrame:
     """The tiles that each node of a candidate group is compared in, with a document that has its set."""
-    hub = meetings.groupBy("key").agg(F.min("node").alias("hub"))
-    near = connected_components(meetings.join(hub, "key").select("node", "hub"))
-    grouped = (first.join(meetings.select("node").distinct(), "node").join(near, F.col("node") == F.col("id"), "left")
-               .select("doc_id", "node", F.coalesce("component", "node").alias("group")))
+    near = connected_components(meetings)
+    members = near.union(near.select("component", "component").distinct()).toDF("node", "group")
+    grouped = first.join(members, "node").select("doc_id", "node", "group")
     size = grouped.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     batches = 1 + near.count() // BLOCK
     return (grouped.join(size, "group").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
@@ -203,7 +219,7 @@ def similar_documents(docs: DataFrame, shingle: int = SHINGLE_WORDS, similarity:
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     described = stored(texts.mapInArrow(lambda b: _describe(b, shingle), "doc_id long, n_shingles long, node long"), "shingle-sets")
     meetings = stored(texts.select("text").mapInArrow(lambda b: _sign(b, shingle, similarity), "key long, node long")
-                      .repartition("key").sortWithinPartitions("key", "node").mapInArrow(_shared, "key long, node long"), "shared-segments")
+                      .repartition("key").sortWithinPartitions("key", "node").mapInArrow(_meet, "node long, hub long"), "shared-segments")
     first = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     # All nodes that any chain of similar sets connects stay connected by the verified links.
     links = stored(texts.join(stored(_tiles(meetings, first), "tiles"), "doc_id").groupBy("batch", "large", "i", "j")
