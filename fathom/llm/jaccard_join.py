@@ -30,12 +30,14 @@ SIMILARITY = 90
 #: Segments beyond those that the allowed differences need, so that some may be empty: so many,
 #: and one more for every so many allowed differences.
 SPARE, SPARE_EVERY = 2, 10
-#: Nodes in a block of a large candidate group, on average.
-BLOCK = 512
+#: Nodes in a block of a large candidate group, on average. A text travels once for each block of its group.
+BLOCK = 2048
+#: Rows of a tile whose links are followed at a time.
+STRIP = 256
 #: Links that a task holds before it tells them.
 LINKS = 1 << 20
 #: Shingles that are counted at a time.
-COLUMNS = 4096
+COLUMNS = 2048
 
 
 def shingle_sets(words: Words, size: int) -> Iterator[np.ndarray]:
@@ -183,9 +185,12 @@ def _verify(table: pa.Table, shingle: int, similarity: int) -> pa.Table:
             continue
         sets = held[a:b]
         size = np.array([len(x) for x in sets])
-        common = common_counts(sets, split).astype(np.int64)
-        x, y = np.nonzero(100 * common >= similarity * (size[: split or None, None] + size[split:] - common))
-        root = least_reached(b - a, x, y + split)
+        shared, every = common_counts(sets, split), np.arange(b - a)
+        root = every
+        for k in range(0, len(shared), STRIP):
+            common = shared[k : k + STRIP].astype(np.int64)
+            x, y = np.nonzero(100 * common >= similarity * (size[k : k + len(common), None] + size[split:] - common))
+            root = least_reached(b - a, np.append(x + k, every), np.append(y + split, root))
         linked = root != np.arange(b - a)
         nodes.append(node[a:b][linked])
         roots.append(node[a:b][root[linked]])
