@@ -13,11 +13,12 @@ matrices. A tile returns one link for each of its nodes that has any, never its
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fathom.llm.anchors import stored
@@ -30,8 +31,10 @@ SIMILARITY = 90
 #: Segments beyond those that the allowed differences need, so that some may be empty: so many,
 #: and one more for every so many allowed differences.
 SPARE, SPARE_EVERY = 2, 10
-#: Nodes in a block of a large candidate group, on average. A text travels once for each block of its group.
-BLOCK = 2048
+#: Nodes in a block of a large candidate group, on average. A text travels once for each block that it may resemble.
+BLOCK = 3072
+#: More blocks than a band of sizes has.
+MOST_BLOCKS = 1 << 32
 #: Rows of a tile whose links are followed at a time.
 STRIP = 256
 #: Links that a task holds before it tells them.
@@ -197,19 +200,28 @@ def _verify(table: pa.Table, shingle: int, similarity: int) -> pa.Table:
     return pa.table({"node": np.concatenate([np.zeros(0, np.int64), *nodes]), "root": np.concatenate([np.zeros(0, np.int64), *roots])})
 
 
-def _tiles(meetings: DataFrame, first: DataFrame) -> DataFrame:
+def _tiles(meetings: DataFrame, first: DataFrame, similarity: int) -> DataFrame:
     """The tiles that each node of a candidate group is compared in, with a document that has its set."""
     near = connected_components(meetings)
     members = near.union(near.select("component", "component").distinct()).toDF("node", "group")
-    grouped = first.join(members, "node").select("doc_id", "node", "group")
-    size = grouped.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    # Similar sets lie in the same band of sizes or in neighbouring ones, so other blocks never meet.
+    band = F.floor(F.log(F.col("size")) / (math.log(100 / similarity) * (1 + 1e-9))).cast("long")
+    grouped = first.join(members, "node").select("doc_id", "node", "group", band.alias("band"))
+    cells = grouped.groupBy("group", "band").agg(F.count("*").alias("n"))
+    groups = cells.groupBy("group").agg((F.sum("n") > BLOCK).alias("large"), F.map_from_entries(F.collect_list(F.struct("band", F.ceil(F.col("n") / BLOCK)))).alias("blocks"))
     batches = 1 + near.count() // BLOCK
-    return (grouped.join(size, "group").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+
+    def blocks_of(band: Column) -> Column:
+        count = F.coalesce(F.try_element_at("blocks", band), F.lit(0))
+        return F.transform(F.filter(F.sequence(F.lit(0).cast("long"), count), lambda k: k < count), lambda k: band * MOST_BLOCKS + k)
+
+    own = F.col("band") * MOST_BLOCKS + F.pmod(F.xxhash64("node"), F.try_element_at("blocks", F.col("band")))
+    placed = grouped.join(groups, "group").withColumn("block", F.when(F.col("large"), own).otherwise(0))
+    others = F.concat(*(blocks_of(F.col("band") + k) for k in (-1, 0, 1)))
+    return (placed.withColumn("other", F.explode(F.when(F.col("large"), others).otherwise(F.array(F.lit(0).cast("long")))))
             # Small groups share a call; each tile of a large one has its own.
             .select("doc_id", "group", "block", "node", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-                    F.when(F.col("blocks") > 1, F.col("group")).otherwise(F.pmod(F.xxhash64("group"), F.lit(batches))).alias("batch"),
-                    (F.col("blocks") > 1).alias("large")))
+                    F.when(F.col("large"), F.col("group")).otherwise(F.pmod(F.xxhash64("group"), F.lit(batches))).alias("batch"), "large"))
 
 
 def similar_documents(docs: DataFrame, shingle: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
@@ -225,9 +237,9 @@ def similar_documents(docs: DataFrame, shingle: int = SHINGLE_WORDS, similarity:
     described = stored(texts.mapInArrow(lambda b: _describe(b, shingle), "doc_id long, n_shingles long, node long"), "shingle-sets")
     meetings = stored(texts.select("text").mapInArrow(lambda b: _sign(b, shingle, similarity), "key long, node long")
                       .repartition("key").sortWithinPartitions("key", "node").mapInArrow(_meet, "node long, hub long"), "shared-segments")
-    first = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    first = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
     # All nodes that any chain of similar sets connects stay connected by the verified links.
-    links = stored(texts.join(stored(_tiles(meetings, first), "tiles"), "doc_id").groupBy("batch", "large", "i", "j")
+    links = stored(texts.join(stored(_tiles(meetings, first, similarity), "tiles"), "doc_id").groupBy("batch", "large", "i", "j")
                    .applyInArrow(lambda t: _verify(t, shingle, similarity), "node long, root long"), "verified-links")
 
     component = connected_components(links)
