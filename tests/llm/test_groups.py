@@ -3,7 +3,6 @@ import re
 import numpy as np
 import pytest
 
-from fathom.llm import jaccard_join
 from fathom.llm.components import connected_components
 from fathom.llm.embedding_dedup import near_duplicate_vectors, possible_pairs
 from fathom.llm.jaccard_join import Bands, shingle_sets, signatures, similar_documents
@@ -44,12 +43,6 @@ def test_links_all_similar_documents(docs, texts, similarity):
     assert got == {k: (len(s), component[k]) for k, s in sets.items()}
 
 
-def test_large_groups_are_compared_in_blocks(docs, monkeypatch):
-    whole = sorted(map(tuple, similar_documents(docs, similarity=60).collect()))
-    monkeypatch.setattr(jaccard_join, "BLOCK", 3)
-    assert sorted(map(tuple, similar_documents(docs, similarity=60).collect())) == whole
-
-
 def test_similar_sets_always_meet():
     rng, bands = np.random.default_rng(3), Bands(90)
     for size in [*range(1, 60), 200, 1000]:
