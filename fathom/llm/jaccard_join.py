@@ -1,10 +1,15 @@
 """Link documents whose sets of word shingles are nearly equal, exactly and without comparing all.
 
-Shingle hashes are dealt into segments, one more than the sets of a size band can differ by. Two
-sets that are similar enough then agree on a whole segment, so they meet under the hash of that
-segment's shingles. Empty segments would bring everything together and are left out where enough
-others remain. Where too few remain, a set also takes part with each segment less one shingle,
-which makes every remaining segment good for two differences.
+Shingle hashes are dealt into segments, half as many again as the sets of a size band can differ
+by. A set's key for a segment is a hash of the shingles there. Two sets that are similar enough
+agree on all segments but those that their differences spoil. So each set may leave out some of
+its keys, as long as one more remain than there are allowed differences. It leaves out those that
+cost most: the keys that the most sets share, as passages do that stand in many documents. As all
+sets order keys alike, two similar ones still meet. Keys of one set only bring nobody together but
+count as remaining, so most documents that just quote others meet nobody.
+
+Empty segments have no key. Where too few others remain, a set also takes part with each segment
+less one shingle, which makes every remaining segment good for two differences.
 
 Equal sets count as one node. Nodes that meet, directly or through others, form a candidate
 group. Groups are verified on their whole sets in tiles of bounded size, as products of 0/1
@@ -17,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fathom.llm.anchors import stored
@@ -27,8 +32,10 @@ from fathom.sources.tables import read_table
 
 SHINGLE_WORDS = 3
 SIMILARITY = 90
-#: Segments beyond those that the allowed differences need, so that some may be empty.
+#: Segments beyond those that the allowed differences need: so many, and half the allowed differences.
 SPARE = 2
+#: Rows of one key that a task holds to count them; all longer ones count as equally frequent.
+MOST_COUNTED = 1 << 18
 #: Nodes in a block of a large candidate group, on average.
 BLOCK = 512
 #: Shingles that are counted at a time.
@@ -69,56 +76,95 @@ class Bands:
         return 2 * (self.first[band + 1] - 1) * (100 - self.similarity) // (100 + self.similarity)
 
 
-def signatures(shingles: np.ndarray, bands: Bands) -> np.ndarray:
-    """Hashes under which a set meets every other set that is similar enough."""
-    out = []
-    own = bands.of(len(shingles))
-    for band in (own, own + 1):
-        allowed = bands.differences(band)
-        if not allowed:  # only equal sets are similar
-            continue
-        count = allowed + 1 + SPARE
-        segment = (mix(shingles) % np.uint64(count)).astype(np.int64)
-        size = np.bincount(segment, minlength=count)
-        low = np.bincount(segment, (shingles & np.uint64(0xFFFFFFFF)).astype(float), count).astype(np.uint64)
-        high = np.bincount(segment, (shingles >> np.uint64(32)).astype(float), count).astype(np.uint64)
+class Segments:
+    """The shingles of a set in segments, for comparison with sets of at most one band of sizes."""
+
+    def __init__(self, shingles: np.ndarray, band: int, allowed: int):
+        self.shingles, self.band, self.allowed = shingles, band, allowed
+        self.count = allowed + 1 + SPARE + allowed // 2
+        self.segment = (mix(shingles) % np.uint64(self.count)).astype(np.int64)
+        self.size = np.bincount(self.segment, minlength=self.count)
+
+    @property
+    def spare(self) -> int:
+        """How many keys the set may leave out."""
+        return max(0, int((self.size > 0).sum()) - self.allowed - 1)
+
+    def keys(self) -> np.ndarray:
+        """Hashes under which the set meets others; the last bit tells odd bands from even ones."""
+        low = np.bincount(self.segment, (self.shingles & np.uint64(0xFFFFFFFF)).astype(float), self.count).astype(np.uint64)
+        high = np.bincount(self.segment, (self.shingles >> np.uint64(32)).astype(float), self.count).astype(np.uint64)
         total = (high << np.uint64(32)) + low
-        place = mix(np.arange(count, dtype=np.uint64) + np.uint64(band << 32))
-        used = size > 0
-        if used.sum() <= allowed:
-            part = size[segment] > 1
-            out.append(mix(total[segment[part]] - shingles[part] + place[segment[part]]))
-            if 2 * (size > 1).sum() <= allowed:
+        place = mix(np.arange(self.count, dtype=np.uint64) + np.uint64(self.band << 32))
+        used, less = self.size > 0, np.zeros(0, np.uint64)
+        if used.sum() <= self.allowed:
+            part = self.size[self.segment] > 1
+            less = mix(total[self.segment[part]] - self.shingles[part] + place[self.segment[part]])
+            if 2 * (self.size > 1).sum() <= self.allowed:
                 used[:] = True
-        out.append(mix(total[used] + place[used]))
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
+        keys = np.concatenate([less, mix(total[used] + place[used])])
+        return keys >> np.uint64(1) << np.uint64(1) | np.uint64(self.band & 1)
+
+
+def segmented(shingles: np.ndarray, bands: Bands) -> list[Segments]:
+    """A set in the segments of its own band and of the next one; none where only equal sets are similar."""
+    own = bands.of(len(shingles))
+    return [Segments(shingles, band, bands.differences(band)) for band in (own, own + 1) if bands.differences(band)]
+
+
+def _sets(column: pa.Array, size: int) -> Iterator[tuple[int, int, list[np.ndarray]]]:
+    """(first row, end row, shingle sets) of successive slices of texts; a text without words has an empty set."""
+    for row, end, words in slices(column, lower=True):
+        yield row, end, [s if n else s[:0] for s, n in zip(shingle_sets(words, size), words.counts, strict=True)]
 
 
 def _describe(batches: Iterator[pa.RecordBatch], size: int, similarity: int) -> Iterator[pa.RecordBatch]:
     bands = Bands(similarity)
     for batch in batches:
-        for row, end, words in slices(batch.column(1), lower=True):
-            sets = [s if n else s[:0] for s, n in zip(shingle_sets(words, size), words.counts, strict=True)]
-            found = [signatures(s, bands) if len(s) else s for s in sets]
-            at = np.append(0, np.cumsum([len(f) for f in found])).astype(np.int32)
+        for row, end, sets in _sets(batch.column(1), size):
+            spare = [{s.band & 1: s.spare for s in segmented(x, bands)} if len(x) else {} for x in sets]
             yield pa.record_batch([batch.column(0).slice(row, end - row), pa.array([len(s) for s in sets], pa.int64()),
                                    pa.array([set_code(s) if len(s) else None for s in sets], pa.int64()),
-                                   pa.ListArray.from_arrays(at, np.concatenate(found).view(np.int64))],
-                                  names=["doc_id", "n_shingles", "node", "keys"])
+                                   *(pa.array([s.get(k, 0) for s in spare], pa.int32()) for k in (0, 1))],
+                                  names=["doc_id", "n_shingles", "node", "spare_even", "spare_odd"])
+
+
+def _sign(batches: Iterator[pa.RecordBatch], size: int, similarity: int) -> Iterator[pa.RecordBatch]:
+    """A row for each key of each different set of a slice."""
+    bands = Bands(similarity)
+    for batch in batches:
+        for _, _, sets in _sets(batch.column(0), size):
+            different = {set_code(s): s for s in sets if len(s)}
+            found = [np.concatenate([s[:0], *(x.keys() for x in segmented(s, bands))]) for s in different.values()]
+            node = np.repeat(np.array(list(different), np.int64), [len(f) for f in found])
+            yield pa.record_batch([pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)), pa.array(node)], names=["key", "node"])
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (key, node), in order, whose key has more than one node; each once."""
-    held, told = np.zeros((0, 2), np.int64), False  # the last row, and whether the one before shares its key
+    """Rows (key, node, nodes of the key) of keys with more than one node, from rows (key, node) in order."""
+    held, told = np.zeros((0, 2), np.int64), None  # rows of the last key, and that key if some of its rows are told
+
+    def counted(rows: np.ndarray) -> pa.RecordBatch:
+        start = np.flatnonzero(np.append(True, rows[1:, 0] != rows[:-1, 0])[: len(rows)])
+        length = np.diff(np.append(start, len(rows)))
+        if told is not None and len(rows) and rows[0, 0] == told:
+            length[0] = MOST_COUNTED
+        count = np.repeat(np.minimum(length, MOST_COUNTED), np.diff(np.append(start, len(rows))))
+        keep = count > 1
+        return pa.record_batch([pa.array(rows[keep, 0]), pa.array(rows[keep, 1]), pa.array(count[keep].astype(np.int32))], names=["key", "node", "count"])
+
     for batch in batches:
         rows = np.concatenate([held, np.column_stack([c.to_numpy() for c in batch.columns])])
-        rows = rows[np.append(True, (rows[1:] != rows[:-1]).any(axis=1))]
-        same = rows[1:, 0] == rows[:-1, 0]
-        keep = np.append(told, same) | np.append(same, False)
-        yield pa.record_batch([pa.array(rows[:-1][keep[:-1], k]) for k in (0, 1)], names=["key", "node"])
-        held, told = rows[-1:], bool(keep[-1])
-    if told:
-        yield pa.record_batch([pa.array(held[:, k]) for k in (0, 1)], names=["key", "node"])
+        rows = rows[np.append(True, (rows[1:] != rows[:-1]).any(axis=1))[: len(rows)]]
+        if not len(rows):
+            continue
+        last = int(np.searchsorted(rows[:, 0], rows[-1, 0]))
+        yield counted(rows[:last])
+        held = rows[last:]
+        if len(held) > MOST_COUNTED:  # the last row stays, to tell repeats of it
+            yield counted(held[:-1])
+            held, told = held[-1:], held[-1, 0]
+    yield counted(held)
 
 
 def common_counts(sets: list[np.ndarray], split: int) -> np.ndarray:
@@ -162,6 +208,15 @@ def _verify(table: pa.Table, similarity: int) -> pa.Table:
     return pa.table({"node": np.concatenate([np.zeros(0, np.int64), *nodes]), "root": np.concatenate([np.zeros(0, np.int64), *roots])})
 
 
+def _cheapest(keys: DataFrame, first: DataFrame) -> DataFrame:
+    """The keys (key, node) that remain when each set leaves out the most frequent ones that it can spare."""
+    odd = F.col("key").bitwiseAND(1)
+    dearest = Window.partitionBy("node", "odd").orderBy(F.desc("count"), F.desc("key"))
+    spare = F.when(F.col("odd") == 1, F.col("spare_odd")).otherwise(F.col("spare_even"))
+    return (keys.withColumn("odd", odd).join(first, "node").withColumn("place", F.row_number().over(dearest))
+            .where(F.col("place") > spare).select("key", "node"))
+
+
 def _links(meetings: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """Verified links that connect all nodes that any chain of similar sets connects."""
     hub = meetings.groupBy("key").agg(F.min("node").alias("hub"))
@@ -190,9 +245,11 @@ def similar_documents(docs: DataFrame, shingle: int = SHINGLE_WORDS, similarity:
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     described = stored(texts.mapInArrow(lambda b: _describe(b, shingle, similarity),
-                                        "doc_id long, n_shingles long, node long, keys array<long>"), "shingle-sets")
-    meetings = stored(described.select(F.explode("keys").alias("key"), "node").repartition("key").sortWithinPartitions("key", "node")
-                      .mapInArrow(_shared, "key long, node long"), "shared-segments")
+                                        "doc_id long, n_shingles long, node long, spare_even int, spare_odd int"), "shingle-sets")
+    first = described.where("node is not null").groupBy("node").agg(*(F.min(c).alias(c) for c in ("doc_id", "spare_even", "spare_odd")))
+    keys = (texts.select("text").mapInArrow(lambda b: _sign(b, shingle, similarity), "key long, node long")
+            .repartition("key").sortWithinPartitions("key", "node").mapInArrow(_shared, "key long, node long, count int"))
+    meetings = stored(_cheapest(keys, first), "shared-segments")
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -200,8 +257,7 @@ def similar_documents(docs: DataFrame, shingle: int = SHINGLE_WORDS, similarity:
                 yield pa.record_batch([batch.column(2).slice(row, end - row), pa.array([s.tobytes() for s in shingle_sets(words, shingle)], pa.binary())],
                                       names=["node", "shingles"])
 
-    first = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    wanted = first.join(meetings.select("node").distinct(), "node")
+    wanted = first.select("node", "doc_id").join(meetings.select("node").distinct(), "node")
     sets = stored(texts.join(wanted, "doc_id").select("doc_id", "text", "node").mapInArrow(sets_of, "node long, shingles binary"), "compared-sets")
 
     component = connected_components(_links(meetings, sets, similarity))

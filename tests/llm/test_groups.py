@@ -5,7 +5,7 @@ import pytest
 
 from fathom.llm.components import connected_components
 from fathom.llm.embedding_dedup import near_duplicate_vectors, possible_pairs
-from fathom.llm.jaccard_join import Bands, shingle_sets, signatures, similar_documents
+from fathom.llm.jaccard_join import Bands, segmented, shingle_sets, similar_documents
 from fathom.llm.words import slices
 
 
@@ -51,7 +51,9 @@ def test_similar_sets_always_meet():
             b = np.append(rng.permutation(a)[rng.integers(0, 1 + size // 10) :], rng.integers(0, 1 << 63, rng.integers(0, 1 + size // 10), dtype=np.uint64))
             common = len(np.intersect1d(a, b))
             if common < size and 100 * common >= 90 * (len(a) + len(b) - common):
-                assert len(np.intersect1d(signatures(a, bands), signatures(np.unique(b), bands)))
+                # Each leaves out as many keys as it can spare, in an order that both share: here the largest.
+                kept = [np.concatenate([np.sort(s.keys())[: len(s.keys()) - s.spare] for s in segmented(np.unique(x), bands)]) for x in (a, b)]
+                assert len(np.intersect1d(*kept))
 
 
 def test_vectors_against_all_pairs(spark):
