@@ -1,9 +1,9 @@
 """Link documents whose sets of word shingles are nearly equal, exactly and without comparing all.
 
-Shingle hashes are dealt into segments, half as many again as the sets of a size band can differ
+Shingle hashes are dealt into segments, a quarter more than the sets of a size band can differ
 by. A set's key for a segment is a hash of the shingles there. Two sets that are similar enough
 agree on all segments but those that their differences spoil. So each set may leave out some of
-its keys, as long as one more remain than there are allowed differences. It leaves out those that
+its keys, as long as one more remain than a set of its size can differ by. It leaves out those that
 cost most: the keys that the most sets share, as passages do that stand in many documents. As all
 sets order keys alike, two similar ones still meet. Keys of one set only bring nobody together but
 count as remaining, so most documents that just quote others meet nobody.
@@ -32,8 +32,10 @@ from fathom.sources.tables import read_table
 
 SHINGLE_WORDS = 3
 SIMILARITY = 90
-#: Segments beyond those that the allowed differences need: so many, and half the allowed differences.
+#: Segments beyond those that the allowed differences need: so many, and a quarter of the allowed differences.
 SPARE = 2
+#: The sizes in a band grow by so many percent at least. Wide bands need more segments, but fewer sets take part in two.
+BAND_GROWTH = 60
 #: Rows of one key that a task holds to count them; all longer ones count as equally frequent.
 MOST_COUNTED = 1 << 18
 #: Nodes in a block of a large candidate group, on average.
@@ -52,80 +54,101 @@ def shingle_sets(words: Words, size: int) -> Iterator[np.ndarray]:
             yield run_hashes(words.hashes[a:b], size)[:1]
 
 
-def set_code(shingles: np.ndarray) -> int:
-    """One number for a set, from a sum that no order changes."""
-    return int(mix(np.add.reduce(mix(shingles), keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
+def set_codes(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A number for each of the sets that follow one another, from a sum that no order changes."""
+    total, used = np.zeros(len(sizes), np.uint64), sizes > 0
+    if used.any():
+        total[used] = np.add.reduceat(mix(shingles), (np.cumsum(sizes) - sizes)[used])
+    return mix(total + sizes.astype(np.uint64)).view(np.int64)
 
 
 class Bands:
-    """Sizes in bands so narrow that similar sets lie in the same band or in neighbouring ones."""
+    """Sizes in bands so wide that similar sets lie in the same band or in neighbouring ones."""
 
     def __init__(self, similarity: int):
         self.similarity = similarity
         self.first = [1]
 
-    def of(self, size: int) -> int:
-        while self.first[-1] <= size:
-            self.first.append(self.first[-1] * 100 // self.similarity + 1)
-        return int(np.searchsorted(self.first, size, side="right")) - 1
+    def _next(self) -> None:
+        self.first.append(self.first[-1] * max(100 + BAND_GROWTH, 10000 // self.similarity + 1) // 100 + 1)
 
-    def differences(self, band: int) -> int:
-        """How many shingles two similar sets can differ by if the larger is in the band."""
-        while len(self.first) < band + 2:
-            self.first.append(self.first[-1] * 100 // self.similarity + 1)
-        return 2 * (self.first[band + 1] - 1) * (100 - self.similarity) // (100 + self.similarity)
+    def of(self, sizes: np.ndarray) -> np.ndarray:
+        while self.first[-1] <= sizes.max(initial=0):
+            self._next()
+        return np.searchsorted(self.first, sizes, side="right") - 1
 
+    def limits(self, band: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The smallest and the largest size of each band."""
+        while len(self.first) < band.max(initial=0) + 2:
+            self._next()
+        first = np.array(self.first)
+        return first[band], first[band + 1] - 1
 
-class Segments:
-    """The shingles of a set in segments, for comparison with sets of at most one band of sizes."""
-
-    def __init__(self, shingles: np.ndarray, band: int, allowed: int):
-        self.shingles, self.band, self.allowed = shingles, band, allowed
-        self.count = allowed + 1 + SPARE + allowed // 2
-        self.segment = (mix(shingles) % np.uint64(self.count)).astype(np.int64)
-        self.size = np.bincount(self.segment, minlength=self.count)
+    def differences(self, size: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """How many shingles two similar sets of these sizes can differ by."""
+        return (size + other) * (100 - self.similarity) // (100 + self.similarity)
 
-    @property
-    def spare(self) -> int:
-        """How many keys the set may leave out."""
-        return max(0, int((self.size > 0).sum()) - self.allowed - 1)
-
-    def keys(self) -> np.ndarray:
-        """Hashes under which the set meets others; the last bit tells odd bands from even ones."""
-        low = np.bincount(self.segment, (self.shingles & np.uint64(0xFFFFFFFF)).astype(float), self.count).astype(np.uint64)
-        high = np.bincount(self.segment, (self.shingles >> np.uint64(32)).astype(float), self.count).astype(np.uint64)
-        total = (high << np.uint64(32)) + low
-        place = mix(np.arange(self.count, dtype=np.uint64) + np.uint64(self.band << 32))
-        used, less = self.size > 0, np.zeros(0, np.uint64)
-        if used.sum() <= self.allowed:
-            part = self.size[self.segment] > 1
-            less = mix(total[self.segment[part]] - self.shingles[part] + place[self.segment[part]])
-            if 2 * (self.size > 1).sum() <= self.allowed:
-                used[:] = True
-        keys = np.concatenate([less, mix(total[used] + place[used])])
-        return keys >> np.uint64(1) << np.uint64(1) | np.uint64(self.band & 1)
 
+class Segments:
+    """The shingles of many sets in segments, for comparison with sets of at most one band of sizes.
 
-def segmented(shingles: np.ndarray, bands: Bands) -> list[Segments]:
-    """A set in the segments of its own band and of the next one; none where only equal sets are similar."""
-    own = bands.of(len(shingles))
-    return [Segments(shingles, band, bands.differences(band)) for band in (own, own + 1) if bands.differences(band)]
+    That is the band of the set itself, or the next one if `step` is 1. Sets that are similar only
+    to equal ones there have no segments.
+    """
 
+    def __init__(self, shingles: np.ndarray, sizes: np.ndarray, bands: Bands, step: int):
+        self.band = bands.of(sizes) + step
+        least, most = bands.limits(self.band)
+        largest = np.minimum(100 * sizes // bands.similarity, most)  # that a similar set can be
+        self.allowed = np.where((sizes > 0) & (largest >= least), bands.differences(sizes, largest), 0)
+        some, limit = self.allowed > 0, bands.differences(most, most)
+        count = np.where(some, limit + 1 + SPARE + limit // 4, 0)
+        self.start = np.cumsum(count) - count
+        self.set_of = np.repeat(np.arange(len(sizes)), count)
+        self.shingles, self.owner = shingles[np.repeat(some, sizes)], np.repeat(np.arange(len(sizes)), np.where(some, sizes, 0))
+        self.segment = self.start[self.owner] + (mix(self.shingles) % count.astype(np.uint64)[self.owner]).astype(np.int64)
+        self.size = np.bincount(self.segment, minlength=len(self.set_of))
+        self.filled = self._sets_with(self.size > 0)
+
+    def _sets_with(self, segments: np.ndarray) -> np.ndarray:
+        """How many of the marked segments each set has."""
+        return np.bincount(self.set_of[segments], minlength=len(self.band))
 
-def _sets(column: pa.Array, size: int) -> Iterator[tuple[int, int, list[np.ndarray]]]:
-    """(first row, end row, shingle sets) of successive slices of texts; a text without words has an empty set."""
+    @property
+    def spare(self) -> np.ndarray:
+        """How many keys each set may leave out."""
+        return np.where(self.allowed > 0, np.maximum(0, self.filled - self.allowed - 1), 0)
+
+    def keys(self) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes under which sets meet others, and whose they are; the last bit tells odd bands from even ones."""
+        low, high = (np.bincount(self.segment, half.astype(float), len(self.set_of)).astype(np.uint64)
+                     for half in (self.shingles & np.uint64(0xFFFFFFFF), self.shingles >> np.uint64(32)))
+        total = (high << np.uint64(32)) + low
+        place = mix((np.arange(len(self.set_of)) - self.start[self.set_of] + (self.band[self.set_of] << 32)).astype(np.uint64))
+        few = self.filled <= self.allowed
+        part = (self.size[self.segment] > 1) & few[self.owner]
+        at = self.segment[part]
+        used = (self.size > 0) | (few & (2 * self._sets_with(self.size > 1) <= self.allowed))[self.set_of]
+        keys = np.concatenate([mix(total[at] - self.shingles[part] + place[at]), mix(total[used] + place[used])])
+        owner = np.concatenate([self.owner[part], self.set_of[used]])
+        return keys >> np.uint64(1) << np.uint64(1) | (self.band[owner] & 1).astype(np.uint64), owner
+
+
+def _sets(column: pa.Array, size: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(first row, end row, shingles, set sizes) of successive slices of texts; a text without words has an empty set."""
     for row, end, words in slices(column, lower=True):
-        yield row, end, [s if n else s[:0] for s, n in zip(shingle_sets(words, size), words.counts, strict=True)]
+        sets = list(shingle_sets(words, size))
+        yield row, end, np.concatenate(sets), np.array([len(s) for s in sets])
 
 
 def _describe(batches: Iterator[pa.RecordBatch], size: int, similarity: int) -> Iterator[pa.RecordBatch]:
     bands = Bands(similarity)
     for batch in batches:
-        for row, end, sets in _sets(batch.column(1), size):
-            spare = [{s.band & 1: s.spare for s in segmented(x, bands)} if len(x) else {} for x in sets]
-            yield pa.record_batch([batch.column(0).slice(row, end - row), pa.array([len(s) for s in sets], pa.int64()),
-                                   pa.array([set_code(s) if len(s) else None for s in sets], pa.int64()),
-                                   *(pa.array([s.get(k, 0) for s in spare], pa.int32()) for k in (0, 1))],
+        for row, end, shingles, sizes in _sets(batch.column(1), size):
+            own, after = (Segments(shingles, sizes, bands, step) for step in (0, 1))
+            odd = own.band & 1 == 1
+            yield pa.record_batch([batch.column(0).slice(row, end - row), pa.array(sizes), pa.array(set_codes(shingles, sizes), mask=sizes == 0),
+                                   pa.array(np.where(odd, after.spare, own.spare).astype(np.int32)), pa.array(np.where(odd, own.spare, after.spare).astype(np.int32))],
                                   names=["doc_id", "n_shingles", "node", "spare_even", "spare_odd"])
 
 
@@ -133,11 +156,14 @@ def _sign(batches: Iterator[pa.RecordBatch], size: int, similarity: int) -> Iter
     """A row for each key of each different set of a slice."""
     bands = Bands(similarity)
     for batch in batches:
-        for _, _, sets in _sets(batch.column(0), size):
-            different = {set_code(s): s for s in sets if len(s)}
-            found = [np.concatenate([s[:0], *(x.keys() for x in segmented(s, bands))]) for s in different.values()]
-            node = np.repeat(np.array(list(different), np.int64), [len(f) for f in found])
-            yield pa.record_batch([pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)), pa.array(node)], names=["key", "node"])
+        for _, _, shingles, sizes in _sets(batch.column(0), size):
+            node, first = np.unique(set_codes(shingles, sizes), return_index=True)
+            new = np.zeros(len(sizes), bool)
+            new[first] = True
+            shingles, sizes, node = shingles[np.repeat(new, sizes)], sizes[new], node[np.argsort(first)]
+            for step in (0, 1):
+                keys, owner = Segments(shingles, sizes, bands, step).keys()
+                yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(node[owner])], names=["key", "node"])
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,7 @@ import pytest
 
 from fathom.llm.components import connected_components
 from fathom.llm.embedding_dedup import near_duplicate_vectors, possible_pairs
-from fathom.llm.jaccard_join import Bands, segmented, shingle_sets, similar_documents
+from fathom.llm.jaccard_join import Bands, Segments, shingle_sets, similar_documents
 from fathom.llm.words import slices
 
 
@@ -52,8 +52,12 @@ def test_similar_sets_always_meet():
             common = len(np.intersect1d(a, b))
             if common < size and 100 * common >= 90 * (len(a) + len(b) - common):
                 # Each leaves out as many keys as it can spare, in an order that both share: here the largest.
-                kept = [np.concatenate([np.sort(s.keys())[: len(s.keys()) - s.spare] for s in segmented(np.unique(x), bands)]) for x in (a, b)]
-                assert len(np.intersect1d(*kept))
+                kept = []
+                for step in (0, 1):
+                    segments = Segments(np.concatenate([a, b]), np.array([len(a), len(b)]), bands, step)
+                    keys, owner = segments.keys()
+                    kept += [(k, np.sort(keys[owner == k])[: (owner == k).sum() - segments.spare[k]]) for k in (0, 1)]
+                assert len(np.intersect1d(*(np.concatenate([x for k, x in kept if k == own]) for own in (0, 1))))
 
 
 def test_vectors_against_all_pairs(spark):
