@@ -34,6 +34,8 @@ from fathom.sources.tables import read_table
 PACKAGE_BYTES = 64 << 20
 #: Records are fetched in ranges of about this many bytes.
 RANGE_BYTES = 1 << 20
+#: Ranges that a task fetches, where there are enough of them for all cores.
+TASK_RANGES = 64
 #: Payloads at least this long are stored once.
 REVISIT_BYTES = 1000
 #: A frequent payload's pages are dealt to this many tasks.
@@ -223,8 +225,11 @@ def read_packages(packages: DataFrame, with_payload: bool = False, range_bytes:
                 at += length
             yield pa.RecordBatch.from_pylist(records, schema=schema)
 
-    return (packages.select("path").mapInArrow(ranges, "path string, start long, lengths array<long>")
-            .repartition("path", "start").mapInArrow(fetch, RECORD + (", payload binary" if with_payload else "")))
+    found = packages.select("path").mapInArrow(ranges, "path string, start long, lengths array<long>").checkpoint()
+    # Rows of ranges are tiny, so Spark would merge them into one task if it chose their number itself.
+    count = found.count()
+    tasks = max(1, min(count, max(count // TASK_RANGES, packages.sparkSession.sparkContext.defaultParallelism)))
+    return found.repartition(tasks).mapInArrow(fetch, RECORD + (", payload binary" if with_payload else ""))
 
 
 def archived_pages(spark, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fathom.llm.archives import INDEX, read_directory, read_packages, stored_range, write_packages
@@ -84,6 +85,13 @@ def test_pages_are_read_back(spark, tmp_path):
     assert read_packages(write_packages(pages.limit(0), f"file://{tmp_path}/none")).count() == 0
 
 
+def test_many_tasks_read_one_package(spark, tmp_path):
+    pages = spark.range(200).selectExpr("id page_id", "'u' url", "repeat(sha1(string(id)), 20) html").coalesce(1)
+    packages = write_packages(pages, f"file://{tmp_path}/packages")
+    tasks = read_packages(packages, range_bytes=2000).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 1 and sum(r["count"] for r in tasks) == 200
+
+
 def test_reads_64_bit_directories():
     held = io.BytesIO()
     with zipfile.ZipFile(held, "w") as package:
