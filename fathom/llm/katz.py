@@ -4,12 +4,13 @@ Counts come from all training documents. Bigrams are dealt by their first word i
 a bucket holds everything that its words need: discounted counts, the mass they leave over, and
 the backoff weights that share it out, so that the probabilities after each word add up to one.
 Tokens travel to the bucket of their first word with their document, and only sums per document
-come back.
+come back. The buckets are read twice: first to tally how many bigrams were seen how often in all
+training texts, which gives one set of discounts, and then to score.
 
 Every word has bigrams of its own, keyed by its hash. All tasks hold the single counts of the most
-frequent words; those of the others are joined to the buckets that meet them. A first word that is
-very frequent is split: it first chooses a part of the second words, or an unknown one, and its
-buckets then choose a word of the part.
+frequent words; those of the others are joined to the buckets that meet them. The bigrams of a very
+frequent first word are dealt to several buckets by their second word. What they leave over is then
+summed in the tallies, so its backoff weight is that of all its bigrams.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ HELD_WORDS = 1 << 19
 BUCKET_TOKENS = 1_500_000
 #: Bytes of text whose bigrams travel together: the more, the better they compress.
 SENT_BYTES = 2 << 20
-#: A first word with more than this share of all tokens is split into PARTS.
+#: The bigrams of a first word with more than this share of all tokens are dealt to PARTS. Results don't depend on it.
 HOT = 1 / 1000
 PARTS = 64
 #: Bigrams seen more often than this keep their counts.
@@ -64,36 +65,34 @@ class Totals:
     counts: np.ndarray
     hot: np.ndarray  # sorted hashes of the first words that are split
     followed: np.ndarray  # how often each of them comes first
-    parts: np.ndarray  # by part of the second words: their counts, and half a count for each word
     total: int  # training tokens
     words: int  # different ones
 
 
 class Symbols:
-    """Words by position: the share of each in all tokens, its part, and how often it comes first if it is split.
+    """Words by position: the share of each in all tokens, and its number among the split first words, from 1, or 0.
 
-    A word with a count of 0 is unknown. All unknown words stand for one, which is a part by itself.
+    A word with a count of 0 is unknown. All unknown words stand for one.
     """
 
     def __init__(self, hashes: np.ndarray, counts: np.ndarray, totals: Totals):
         every = totals.total + 0.5 * (totals.words + 1)
         self.share = (counts + 0.5) / every
-        self.part = np.where(counts > 0, part_of(hashes), PARTS)
-        self.part_share = np.append(totals.parts, 0.5) / every
-        self.parts = np.count_nonzero(self.part_share)
-        self.followed = find(hashes, totals.hot, totals.followed)
+        self.unknown = 0.5 / every
+        self.split = find(hashes, totals.hot, np.arange(1, len(totals.hot) + 1))
+        self.followed = np.append(0, totals.followed)
 
 
 def part_of(hashes: np.ndarray) -> np.ndarray:
     return (hashes % np.uint64(PARTS)).astype(np.int64)
 
 
-def discounts(seen: np.ndarray) -> np.ndarray:
+def discounts(times: np.ndarray) -> np.ndarray:
     """The share that bigrams seen 0 to DISCOUNTED times keep, by Good and Turing; 1 for more.
 
-    Where too few bigrams were seen to tell, half a count is taken off.
+    `times` says how many bigrams were seen 0, 1, 2 ... times. Where too few were seen to tell,
+    half a count is taken off.
     """
-    times = np.bincount(np.minimum(seen, DISCOUNTED + 2), minlength=DISCOUNTED + 3).astype(float)
     r = np.arange(1, DISCOUNTED + 1)
     keep = (r - 0.5) / r
     if times[1 : DISCOUNTED + 2].all():
@@ -103,31 +102,48 @@ def discounts(seen: np.ndarray) -> np.ndarray:
     return np.concatenate([[1], keep, [1]])
 
 
-def bigram_scores(first: np.ndarray, second: np.ndarray, training: np.ndarray, symbols: Symbols) -> np.ndarray:
+@dataclass
+class Tally:
+    """Training bigrams by the number of their first word, 0 for all that are not split."""
+
+    times: np.ndarray  # how many different ones were seen 0, 1 ... DISCOUNTED + 1 times, and more often
+    share: np.ndarray  # the share of their second words in all tokens
+
+
+def tally_bigrams(first: np.ndarray, second: np.ndarray, symbols: Symbols) -> Tally:
+    size, shape = len(symbols.share), (len(symbols.followed), DISCOUNTED + 3)
+    different, count = np.unique(first * size + second, return_counts=True)
+    cell = symbols.split[different // size] * shape[1] + np.minimum(count, DISCOUNTED + 2)
+    share = symbols.share[different % size]
+    times, shares = (np.bincount(cell, x, shape[0] * shape[1]).reshape(shape) for x in (None, share))
+    return Tally(times, shares.astype(float))
+
+
+def bigram_scores(first: np.ndarray, second: np.ndarray, training: np.ndarray, symbols: Symbols, tally: Tally) -> np.ndarray:
     """log10 of the probability of each second symbol after its first one.
 
     `training` says which of the bigrams count. All bigrams of a first symbol must be here, or,
-    for one that is split, all of a part of the second symbols.
+    for one that is split, all with the same second symbols. `tally` is that of all training bigrams.
     """
     size = len(symbols.share)
-    part = np.where(symbols.followed[first] > 0, symbols.part[second] + 1, 0)
-    code = (first * (PARTS + 2) + part) * size + second
-    different, at, which = np.unique(code, return_index=True, return_inverse=True)
+    different, at, which = np.unique(first * size + second, return_index=True, return_inverse=True)
     count = np.bincount(which[training], minlength=len(different))
-    _, group = np.unique(different // size, return_inverse=True)
-    total = np.bincount(group, count)
-    scope = np.where(part[at] > 0, symbols.part_share[part[at] - 1], 1.0)
-    lower = symbols.share[second[at]] / scope
-    seen = count > 0
+    begins, group = np.unique(different // size, return_inverse=True)
+    lower = symbols.share[second[at]]
+    keep = discounts(tally.times.sum(axis=0))
+    higher = keep[np.minimum(count, DISCOUNTED + 1)] * count
+    r = np.arange(DISCOUNTED + 1)
+    off = tally.times[:, : DISCOUNTED + 1] @ (r * (1 - keep[: DISCOUNTED + 1]))
+    split = symbols.split[begins]
+
+    def of_all(here: np.ndarray, everywhere: np.ndarray) -> np.ndarray:
+        return np.where(split > 0, everywhere[split], np.bincount(group, here))
+
     # Half a count more in the total always leaves something for bigrams not seen.
-    higher = discounts(count[seen])[np.minimum(count, DISCOUNTED + 1)] * count / (total[group] + 0.5)
-    left = 1 - np.bincount(group, higher)
-    unseen = 1 - np.bincount(group, lower * seen)
-    full = unseen < 1e-12  # every possible symbol was seen
-    weight = np.where(full, 0, left / np.where(full, 1, unseen))
-    chance = np.where(seen, higher / np.where(full, 1 - left, 1)[group], weight[group] * lower)
-    chosen = np.where(part[at] > 0, (total[group] + 0.5) / (symbols.followed[first[at]] + 0.5 * symbols.parts), 1.0)
-    return np.log10(chance * chosen)[which]
+    total = of_all(count, symbols.followed) + 0.5
+    left = 1 - of_all(higher, symbols.followed - off) / total
+    unseen = np.maximum(1 - of_all(lower * (count > 0), tally.share.sum(axis=1)), symbols.unknown)
+    return np.log10(np.where(count > 0, higher / total[group], (left / unseen)[group] * lower))[which]
 
 
 def pack(first: np.ndarray, second: np.ndarray, text: np.ndarray, training: np.ndarray) -> bytes:
@@ -187,11 +203,8 @@ def totals_of(counts: DataFrame, documents: int) -> Totals:
         order = np.argsort(word)
         return word[order], np.append(found["n"].to_numpy(np.int64), np.array([n for _, n in more], np.int64))[order]
 
-    parts = np.zeros(PARTS)
-    for row in counts.groupBy(F.col("word").bitwiseAND(PARTS - 1).alias("part")).agg(F.sum(F.col("n") + 0.5).alias("weight")).collect():
-        parts[row["part"]] = row["weight"]
     start = [(START, documents)] if documents > HOT * total else []
-    return Totals(*sorted_counts(counts.where(F.col("n") >= least)), *sorted_counts(counts.where(F.col("n") > HOT * total), *start), parts, total, words)
+    return Totals(*sorted_counts(counts.where(F.col("n") >= least)), *sorted_counts(counts.where(F.col("n") > HOT * total), *start), total, words)
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -251,27 +264,41 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
                 yield pa.record_batch([batch.column(0).take(pa.array(row + text)), pa.array(deal(tokens, at)[1][other]), pa.array(tokens[other].view(np.int64))],
                                       names=["doc_id", "bucket", "word"])
 
-    def score(table: pa.Table) -> pa.Table:
+    def bigrams(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, Symbols, list[np.ndarray]]:
+        """First and second words of a bucket, which of them count, its words, and the texts of each slice."""
+        parts = [unpack_places(blob) for blob in table.column("tokens").to_pylist() if blob]
+        words = np.unique(np.concatenate([np.zeros(0, np.uint64), *(p[0] for p in parts)]))
+        places = [np.searchsorted(words, p[0]) for p in parts]
+        none = np.zeros(0, np.int64)
+        first, second = (np.concatenate([none, *(at[p[k]] for at, p in zip(places, parts, strict=True))]) for k in (1, 2))
+        train = np.concatenate([none.astype(bool), *(p[4] for p in parts)])
+        joined = table.filter(pc.is_valid(table.column("word"))).sort_by("word")
+        word, n = (joined.column(c).to_numpy() for c in ("word", "n"))
+        count = find(words, shared.value.known, shared.value.counts) + find(words.view(np.int64), word, n)
+        return first, second, train, Symbols(words, count, shared.value), [p[3] for p in parts]
+
+    def tally(table: pa.Table) -> pa.Table:
+        first, second, train, symbols, _ = bigrams(table.combine_chunks())
+        found = tally_bigrams(first[train], second[train], symbols)
+        word, seen = np.nonzero(found.times)
+        return pa.table({"word": word, "seen": seen, "times": found.times[word, seen], "share": found.share[word, seen]})
+
+    def score(table: pa.Table, tallies: pa.Table) -> pa.Table:
         """Sums of scores of each slice's documents over one bucket."""
         table = table.combine_chunks()
-        rows = [(c, b) for c, b in zip(table.column("chunk").to_pylist(), table.column("tokens").to_pylist(), strict=True) if b]
-        parts = [unpack_places(blob) for _, blob in rows]
-        sums = []
-        if parts:
-            words = np.unique(np.concatenate([p[0] for p in parts]))
-            places = [np.searchsorted(words, p[0]) for p in parts]
-            first, second = (np.concatenate([at[p[k]] for at, p in zip(places, parts, strict=True)]) for k in (1, 2))
-            train = np.concatenate([p[4] for p in parts])
-            joined = table.filter(pc.is_valid(table.column("word"))).sort_by("word")
-            word, n = (joined.column(c).to_numpy() for c in ("word", "n"))
-            count = find(words, shared.value.known, shared.value.counts) + find(words.view(np.int64), word, n)
-            value = bigram_scores(first, second, train, Symbols(words, count, shared.value))
-            at = np.cumsum([0, *(len(p[3]) for p in parts)])
-            sums = [np.bincount(p[3], value[a:b]).tobytes() for p, a, b in zip(parts, at[:-1], at[1:], strict=True)]
+        first, second, train, symbols, texts_of = bigrams(table)
+        shape = len(symbols.followed), DISCOUNTED + 3
+        every = Tally(np.zeros(shape, np.int64), np.zeros(shape))
+        for row in tallies.column("tallies")[0].as_py():
+            every.times[row["word"], row["seen"]], every.share[row["word"], row["seen"]] = row["times"], row["share"]
+        value = bigram_scores(first, second, train, symbols, every)
+        at = np.cumsum([0, *map(len, texts_of)])
+        sums = [np.bincount(text, value[a:b]).tobytes() for text, a, b in zip(texts_of, at[:-1], at[1:], strict=True)]
+        chunks = table.filter(pc.is_valid(table.column("tokens"))).column("chunk").to_pylist()
         about = table.filter(pc.is_valid(table.column("about")))
-        return pa.table({"chunk": pa.array([*(c for c, _ in rows), *about.column("chunk").to_pylist()], pa.int64()),
+        return pa.table({"chunk": pa.array([*chunks, *about.column("chunk").to_pylist()], pa.int64()),
                          "sums": pa.array([*sums, *[None] * about.num_rows], pa.binary()),
-                         "about": pa.chunked_array([pa.nulls(len(rows), ABOUT), *about.column("about").chunks], ABOUT)})
+                         "about": pa.chunked_array([pa.nulls(len(chunks), ABOUT), *about.column("about").chunks], ABOUT)})
 
     def add(table: pa.Table) -> pa.Table:
         """The documents of a slice with their scores over all buckets."""
@@ -287,8 +314,12 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     about = f"about array<struct<{fields.replace(' long', ':long').replace(' boolean', ':boolean').replace(' double', ':double')}>>"
     places = texts.mapInArrow(look_up, "doc_id long, bucket long, word long")
     looked_up = places.select("bucket", "word").distinct().join(counts, "word")
-    scored = (texts.mapInArrow(send, f"bucket long, chunk long, tokens binary, {about}").unionByName(looked_up, allowMissingColumns=True)
-              .groupBy("bucket").applyInArrow(score, f"chunk long, sums binary, {about}")
+    dealt = texts.mapInArrow(send, f"bucket long, chunk long, tokens binary, {about}").unionByName(looked_up, allowMissingColumns=True).groupBy("bucket")
+    tallies = (dealt.applyInArrow(tally, "word long, seen long, times long, share double")
+               .groupBy("word", "seen").agg(F.sum("times").alias("times"), F.sum("share").alias("share"))
+               .agg(F.collect_list(F.struct("word", "seen", "times", "share")).alias("tallies"))  # a few for each split word
+               .crossJoin(spark.range(buckets).withColumnRenamed("id", "bucket")))
+    scored = (dealt.cogroup(tallies.groupBy("bucket")).applyInArrow(score, f"chunk long, sums binary, {about}")
               .groupBy("chunk").applyInArrow(add, f"{fields}, score double"))
 
     rare = (places.join(counts, "word", "left")

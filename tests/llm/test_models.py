@@ -8,7 +8,7 @@ from invented import sentence
 from pyspark.sql import functions as F
 
 from fathom.llm import katz
-from fathom.llm.katz import PARTS, Symbols, Totals, bigram_scores, part_of, score_documents
+from fathom.llm.katz import Symbols, Totals, bigram_scores, score_documents, tally_bigrams
 from fathom.llm.language_id import forward_backward, identify_languages, learn_languages
 from fathom.llm.words import mix
 
@@ -20,13 +20,13 @@ def test_bigram_probabilities_add_up_to_one():
         first = np.append(rng.integers(0, size + 2, 30000), np.zeros(9000, int))
         second = np.minimum(rng.integers(0, size, 39000), rng.integers(0, size, 39000))
         hashes, counts = np.sort(mix(np.arange(size + 2, dtype=np.uint64))), np.append(rng.integers(1, 400, size), [0, 0])
-        parts = np.bincount(part_of(hashes[:size]), counts[:size] + 0.5, PARTS)
         followed = np.bincount(first, minlength=size + 2)
         hot = followed > 1000
-        symbols = Symbols(hashes, counts, Totals(hashes, counts, hashes[hot], followed[hot], parts, int(counts.sum()), size))
+        symbols = Symbols(hashes, counts, Totals(hashes, counts, hashes[hot], followed[hot], int(counts.sum()), size))
         every = np.repeat(np.arange(size + 2), size + 1), np.tile(np.arange(size + 1), size + 2)
+        tally = tally_bigrams(first, second, symbols)
         training = np.append(np.ones(39000, bool), np.zeros(len(every[0]), bool))
-        score = bigram_scores(np.append(first, every[0]), np.append(second, every[1]), training, symbols)[39000:]
+        score = bigram_scores(np.append(first, every[0]), np.append(second, every[1]), training, symbols, tally)[39000:]
         assert hot.any() and np.allclose((10**score).reshape(size + 2, -1).sum(axis=1), 1)
 
 
@@ -60,6 +60,36 @@ def test_single_counts_are_exact_and_bigrams_help(docs, texts):
     assert got[71]["score"] > got[71]["base_score"]  # a held-out near copy
 
 
+def test_scores_follow_katz_whatever_the_buckets(docs, texts, monkeypatch):
+    monkeypatch.setattr(katz, "BUCKET_TOKENS", 700)
+    monkeypatch.setattr(katz, "HOT", 1 / 100)
+    got = {r["doc_id"]: r["score"] for r in score_documents(docs, F.col("doc_id") % 5 == 1).collect()}
+    tokens = {k: [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda c: c[0].lower(), t or "")), None] for k, t in texts.items()}
+    pairs = {k: list(zip(["", *words], words, strict=False)) for k, words in tokens.items()}
+    single = Counter(w for k, words in tokens.items() if k % 5 != 1 for w in words)
+    double = Counter(p for k, ps in pairs.items() if k % 5 != 1 for p in ps)
+    every = sum(single.values()) + 0.5 * (len(single) + 1)
+    times = Counter(double.values())
+    common = 6 * times[6] / times[1]
+    keep = {r: (r - 0.5) / r for r in range(1, 6)}
+    if all(times[r] for r in range(1, 7)) and common < 1:
+        turing = {r: ((r + 1) * times[r + 1] / times[r] / r - common) / (1 - common) for r in keep}
+        keep = {r: turing[r] if 0 < turing[r] < 1 else v for r, v in keep.items()}
+    total, kept, lower = Counter(), Counter(), Counter()
+    for (a, b), n in double.items():
+        total[a] += n
+        kept[a] += keep.get(n, 1) * n
+        lower[a] += (single[b] + 0.5) / every
+
+    def chance(a, b):
+        if n := double[a, b]:
+            return keep.get(n, 1) * n / (total[a] + 0.5)
+        return (1 - kept[a] / (total[a] + 0.5)) / (1 - lower[a]) * (single[b] + 0.5) / every
+
+    assert max(total.values()) > sum(total.values()) / 100
+    assert all(math.isclose(got[k], sum(math.log10(chance(*p)) for p in ps), rel_tol=1e-9) for k, ps in pairs.items())
+
+
 def test_scores_without_training(docs, no_docs):
     assert score_documents(no_docs, F.lit(False)).count() == 0
     assert {r["n_known"] for r in score_documents(docs.limit(5), F.lit(True)).collect()} == {0}
