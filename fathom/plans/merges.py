@@ -6,7 +6,8 @@ as in the full extract.  A merge turns the new batch into listing rows (latest
 sale per parcel within the batch, joined to its parcel and type labels) and
 upserts them: only buckets the batch touches are rewritten, a parcel's row is
 replaced only when the new sale wins, and parcels first seen are inserted.
-Merging the same batch again leaves the table unchanged.
+Which sales win is told from the ids and dates alone, so only those meet the
+parcels. Merging the same batch again finds none and leaves the table as it is.
 
 The refresh re-runs the single-family cleaning over the merged table and
 stores the cleaned rows and the rows trimmed as bathroom-count outliers.
@@ -33,6 +34,14 @@ def listing_rows(parcels: DataFrame, sales: DataFrame, lookups: list[tuple[DataF
     return relational.project_rename(joined, listings.LISTING_COLUMNS + [SALE_ID], listings.LISTING_RENAMES)
 
 
+def newer_sales(sales: DataFrame, stored: DataFrame) -> DataFrame:
+    """The latest sale of each parcel that isn't stored, or is stored with an earlier sale."""
+    latest = listings.latest_sales(sales)
+    held = stored.select("parcelid", F.struct("transactiondate", F.col(SALE_ID).alias("id")).alias("_held"))
+    newer = F.col("_held").isNull() | (F.struct("transactiondate", "id") > F.col("_held"))
+    return latest.join(held, "parcelid", "left").filter(newer).select(*latest.columns)
+
+
 def _winner(df: DataFrame) -> DataFrame:
     return relational.latest_per_key(df, "parcelid", WIN_ORDER)
 
@@ -47,6 +56,8 @@ def store_listings(spark: SparkSession, path: str, parcels: DataFrame, sales: Da
 def merge_sales(spark: SparkSession, path: str, parcels: DataFrame, new_sales: DataFrame,
                 lookups: list[tuple[DataFrame, str]], buckets: int | None = None) -> None:
     """Upsert ``new_sales`` into the keyed latest-listing table at ``path``."""
+    if store.read_manifest(spark, path) is not None:
+        new_sales = newer_sales(new_sales, store.read_keyed(spark, path))
     store.upsert(spark, path, listing_rows(parcels, new_sales, lookups), "parcelid", buckets, resolve=_winner)
 
 

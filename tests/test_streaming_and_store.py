@@ -74,7 +74,9 @@ def test_merge_matches_full_rebuild_and_is_idempotent(spark, tmp_path, monkeypat
     merges.store_listings(spark, path, parcels, first, lookups, buckets=4)
     merges.merge_sales(spark, path, parcels, batch, lookups, buckets=4)
     once = merges.read_listings(spark, path).collect()
+    versions = store.read_manifest(spark, path)
     merges.merge_sales(spark, path, parcels, batch, lookups, buckets=4)
+    assert store.read_manifest(spark, path) == versions  # nothing is written again
     twice = merges.read_listings(spark, path).collect()
     full = merges.listing_rows(parcels, first.unionByName(batch), lookups).select(*columns).collect()
     assert_same_rows(once, full)
