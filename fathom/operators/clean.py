@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fathom.functions.columns import clean_double, is_numeric_type, present, round_half_even
@@ -97,19 +97,27 @@ def iqr_filter(df: DataFrame, column: str, k: float = 1.5, inclusive: bool = Fal
 
 def iqr_filter_sequential(df: DataFrame, columns: Sequence[str], k: float = 1.5,
                           inclusive: bool = False) -> DataFrame:
-    """Trim column by column; each column's quartiles use the rows left by the earlier ones.
+    """Trim column by column; each column's quartiles use the rows left by the earlier ones."""
+    return df.filter(inside_sequential_fences(df, columns, k, inclusive))
+
+
+def inside_sequential_fences(df: DataFrame, columns: Sequence[str], k: float = 1.5,
+                             inclusive: bool = False) -> Column:
+    """Whether a row of ``df`` stays when it is trimmed column by column; never NULL.
 
     The passes cannot be merged, since each fence depends on the previous
     filter.  Each pass collects two numbers and adds them as literals, so the
-    plan stays a chain of cheap filters over the source.
+    result is a cheap condition on the row alone.
     """
+    inside = F.lit(True)
     for c in columns:
         if c not in df.columns:
             raise ValueError(f"unknown column {c}")
         if not is_numeric_type(df.schema[c].dataType):
             raise TypeError(f"column {c} is not numeric")
-        df = iqr_filter(df, c, k, inclusive)
-    return df
+        here = inside_fences(df, c, *iqr_fences(df.filter(inside), c, k), inclusive)
+        inside = inside & F.coalesce(here, F.lit(False))
+    return inside
 
 
 def iqr_outlier_rows(df: DataFrame, key: str, columns: Sequence[str], k: float = 1.5) -> DataFrame:

@@ -77,9 +77,7 @@ def refresh_single_family(spark: SparkSession, listings_path: str, cleaned_path:
     """
     seg = listings.single_family(read_listings(spark, listings_path))
     complete = clean.handle_missing(seg, prop_required_column, prop_required_row)
-    kept = clean.iqr_filter_sequential(complete, list(outlier_columns))
-    trimmed = complete.join(kept.select("parcelid"), "parcelid", "left_anti")
-    out = (kept.withColumn("status", F.lit("kept"))
-           .unionByName(trimmed.withColumn("status", F.lit("trimmed"))))
+    inside = clean.inside_sequential_fences(complete, list(outlier_columns))
+    out = complete.withColumn("status", F.when(inside, "kept").otherwise("trimmed"))
     out.write.mode("overwrite").partitionBy("status").parquet(cleaned_path)
     return spark.read.parquet(cleaned_path).select(*complete.columns, "status")
