@@ -50,17 +50,22 @@ def weighted_points(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 POINTS_PER_PARTITION = 100_000
+#: Distances from points to centres that are worth a task of their own.
+DISTANCES_PER_TASK = 10_000_000
 
 
-def prepared_points(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Weighted distinct points, persisted, in partitions of about 100k points.
+def prepared_points(df: DataFrame, features: Sequence[str], centres: int = 1) -> DataFrame:
+    """Weighted distinct points, persisted, in partitions of at most about 100k points.
 
     Every fitting step scans these points, so they are kept, and sized so
-    that each task has real work rather than per-task overhead.
+    that each task has real work rather than per-task overhead. Where few
+    points meet many ``centres`` (those of all fits together), they are spread
+    over all cores.
     """
     points = weighted_points(drop_incomplete(df, features), features)
     n = points.count()
-    parts = max(1, -(-n // POINTS_PER_PARTITION))
+    busy = min(df.sparkSession.sparkContext.defaultParallelism, -(-n * centres // DISTANCES_PER_TASK))
+    parts = max(1, busy, -(-n // POINTS_PER_PARTITION))
     return points.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -214,16 +219,16 @@ def batched_lloyd(points: DataFrame, features: list[str], starts: list[list[list
                     continue
                 X = pdf[feats].to_numpy(dtype=np.float64)
                 w = pdf["_w"].to_numpy(dtype=np.float64)
-                out = []
+                out = [np.zeros((0, 4 + d))]
                 for i, cs in sets.items():
                     k = cs.shape[0]
                     lab, dmin = _nearest_np(X, cs)
                     W = np.bincount(lab, weights=w, minlength=k)
                     cost = np.bincount(lab, weights=w * dmin, minlength=k)
                     S = [np.bincount(lab, weights=w * X[:, j], minlength=k) for j in range(d)]
-                    for c in np.nonzero(W)[0]:
-                        out.append((i, int(c), float(W[c]), float(cost[c]), *[float(S[j][c]) for j in range(d)]))
-                yield pd.DataFrame(out, columns=["cfg", "cl", "w", "cost"] + [f"s{j}" for j in range(d)])
+                    out.append(np.column_stack([np.full(k, i), np.arange(k), W, cost, *S])[W > 0])
+                found = pd.DataFrame(np.concatenate(out), columns=["cfg", "cl", "w", "cost"] + [f"s{j}" for j in range(d)])
+                yield found.astype({"cfg": "int32", "cl": "int32"})
 
         agg = [F.sum("w").alias("w"), F.sum("cost").alias("cost")] + [F.sum(f"s{j}").alias(f"s{j}") for j in range(d)]
         rows = points.mapInPandas(sums, _sums_schema(feats)).groupBy("cfg", "cl").agg(*agg).collect()
@@ -278,7 +283,7 @@ def fit_points(points: DataFrame, features: Sequence[str], k: int, seeds: Sequen
 
 def kmeans_fit(df: DataFrame, features: Sequence[str], k: int, seeds: Sequence[int] = tuple(range(10))) -> KMeansFit:
     """Best of seeded restarts on the rows of ``df`` with every feature present."""
-    points = prepared_points(df, features)
+    points = prepared_points(df, features, k * len(seeds))
     try:
         best, _ = fit_points(points, features, k, seeds)
     finally:
@@ -289,7 +294,7 @@ def kmeans_fit(df: DataFrame, features: Sequence[str], k: int, seeds: Sequence[i
 def elbow(df: DataFrame, features: Sequence[str], ks: Sequence[int] = range(2, 15),
           seeds: Sequence[int] = tuple(range(10))) -> list[tuple[int, float]]:
     """(k, inertia) of the best restart for each k, on shared persisted points."""
-    points = prepared_points(df, features)
+    points = prepared_points(df, features, sum(ks) * len(seeds))
     try:
         fits = fit_many(points, features, [(k, s) for k in ks for s in seeds])
     finally:

@@ -16,7 +16,7 @@ SEEDS = tuple(range(10))
 def restart_rows(name: str, df: DataFrame, feats: Sequence[str], k: int,
                  seeds: Sequence[int] = SEEDS) -> list[tuple]:
     """(dataset, k, seed, inertia, kept) for every seeded start on the rows of ``df``."""
-    points = cluster.prepared_points(df, feats)
+    points = cluster.prepared_points(df, feats, k * len(seeds))
     try:
         best, fits = cluster.fit_points(points, feats, k, seeds)
     finally:

@@ -67,6 +67,12 @@ def test_sequential_fences_use_the_rows_that_are_left(rows, table):
     assert clean.iqr_filter_sequential(rows, ["x", "y"]).count() == len(left)
 
 
+def test_rows_outside_the_fences_are_told_without_a_join(spark):
+    df = spark.createDataFrame([(float(v),) for v in [*range(1, 9), 90]] + [(None,)], "x double")
+    marked = df.withColumn("inside", clean.inside_sequential_fences(df, ["x"]))
+    assert {r["x"]: r["inside"] for r in marked.collect()} == {**{float(v): True for v in range(1, 9)}, 90.0: False, None: False}
+
+
 def test_held_out_rows_leave_the_scaling_ranges_alone(spark):
     train = spark.createDataFrame([(0.0,), (10.0,)], "x double")
     held_out = spark.createDataFrame([(20.0,), (5.0,), (None,)], "x double")
@@ -79,6 +85,14 @@ def test_more_than_a_thousand_levels(spark):
     assert len(levels) == 1500
 
 
+def test_few_points_of_many_fits_are_spread_over_the_cores(spark):
+    df = spark.range(2000).selectExpr("cast(id as double) x")
+    for centres, parts in ((1, 1), (10_000_000, spark.sparkContext.defaultParallelism)):
+        points = cluster.prepared_points(df, ["x"], centres)
+        assert points.rdd.getNumPartitions() == parts
+        points.unpersist()
+
+
 def test_fit_that_needs_many_steps_ends_at_a_fixed_point(spark):
     values = np.cumsum(np.linspace(1, 2, 400))
     points = cluster.prepared_points(spark.createDataFrame([(float(v),) for v in values], "x double"), ["x"])
